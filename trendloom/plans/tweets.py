@@ -19,6 +19,7 @@ from trendloom.operators import windows as W
 from trendloom.operators.keywords import stopword_list
 from trendloom.operators.mentions import candidate_names, tag_mentions
 from trendloom.plans.common import SEARCH_TERMS, job_dir, tables
+from trendloom.streaming import archive as A
 from trendloom.streaming import trends as S
 from trendloom.streaming.sources import read_tweet_stream, run
 
@@ -263,3 +264,55 @@ def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 TREND_STREAM_SQL = f"""{_windows_sql()}
 SELECT kind, window_end, key, n FROM cnt
 """
+
+
+# -- landing jobs ----------------------------------------------------------
+
+def archive_tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw tweet stream partitioned by day; incomplete rows quarantined."""
+    root = job_dir(spark, "archive_tweet_stream")
+    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    for query in A.start_archive(stream, root, f"{root}/_checkpoint"):
+        run(query)
+    return A.read_archive(spark, root)
+
+
+ARCHIVE_TWEET_STREAM_SQL = """
+SELECT tweet_id, ts, received_at, text, place, lang, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day
+FROM tweets WHERE tweet_id IS NOT NULL AND ts IS NOT NULL AND text IS NOT NULL
+"""
+
+
+def dedup_tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop redelivered tweets, keeping each tweet_id's first delivery."""
+    root = job_dir(spark, "dedup_tweet_stream")
+    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    run(A.start_dedup(stream, root, f"{root}/_checkpoint"))
+    return A.read_dedup(spark, root)
+
+
+DEDUP_TWEET_STREAM_SQL = """
+SELECT tweet_id, ts, received_at, text FROM tweets WHERE tweet_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at) = 1
+"""
+
+
+def late_tweet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per arrival hour and how many came over 10 minutes late."""
+    root = job_dir(spark, "late_tweet_monitor")
+    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    run(A.start_lateness(stream, root, f"{root}/_checkpoint"))
+    return A.read_lateness(spark, root)
+
+
+LATE_TWEET_MONITOR_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 3600000000) * 3600000000 AS BIGINT))
+         AS hour,
+       CAST(count(*) AS BIGINT) AS received,
+       CAST(count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 600) AS BIGINT)
+         AS late,
+       (count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 600))
+         / count(*)::DOUBLE AS late_share,
+       max((epoch_us(received_at) - epoch_us(ts)) / 1e6)::DOUBLE AS max_delay_s
+FROM tweets GROUP BY 1
+"""
