@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from trendloom.functions.lexicon import Lexicon
+from trendloom.functions.text import sanitize
 from trendloom.operators import windows as W
 from trendloom.streaming.sources import ensure_table, run
 
@@ -141,11 +142,13 @@ class TrendWriter(PaneWriter):
         dyn = {"partitionOverwriteMode": "dynamic"}
         (counts.select("kind", "window_end", "key", "n", "day").write.mode("overwrite")
          .options(**dyn).partitionBy("day").parquet(f"{self.root}/windows"))
-        # Snapshot lines 'key<TAB>n' per kind, day and window, count descending.
+        # Snapshot lines 'key<TAB>n' per kind, day and window, count descending;
+        # line breaks inside keys become spaces so each key stays on one line.
         # A range partitioning on the sort key spreads a huge window over many
         # ordered part files instead of one task.
+        line_key = sanitize(F.col("key"), "line")
         snap = counts.select("kind", "day", F.unix_millis("window_end").alias("window_ms"), "n",
-                             F.concat_ws("\t", "key", F.col("n").cast("string")).alias("value"))
+                             F.concat_ws("\t", line_key, F.col("n").cast("string")).alias("value"))
         order = [F.col("kind"), F.col("day"), F.col("window_ms"), F.desc("n"), F.col("value")]
         (snap.repartitionByRange(*order).sortWithinPartitions(*order)
          .select("kind", "day", "window_ms", "value").write.mode("overwrite").options(**dyn)
