@@ -538,3 +538,21 @@ def post_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     (posts,) = tables(spark, data_dir, "posts")
     return posts.select("post_id", T.n_tokens("body").alias("n_words"))
 
+
+
+# -- volume matrix ---------------------------------------------------------
+
+def volume_matrix(volume: DataFrame, candidates: list[str]) -> DataFrame:
+    """Year-by-candidate table of yearly volume, one column per candidate.
+
+    The pivot values are given, so Spark needs no extra pass to find them.
+    """
+    return (volume.groupBy("year").pivot("candidate", candidates).agg(F.sum("posts"))
+            .orderBy("year"))
+
+
+def candidate_volume_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly politics volume as a year-by-candidate table, the chart's layout."""
+    posts, candidates = tables(spark, data_dir, "posts", "candidates")
+    names = candidate_names(candidates)
+    return volume_matrix(yearly_volume(posts, candidates), names)

@@ -18,28 +18,31 @@ def read_dumps(spark: SparkSession, paths: str | Sequence[str], mode: str = "FAI
                ) -> tuple[DataFrame, DataFrame | None]:
     """Read dump files with an explicit schema.
 
-    ``mode='FAILFAST'`` stops the job at the first malformed line.
-    ``mode='QUARANTINE'`` keeps reading and returns malformed lines, with
-    their file, as a second DataFrame. Blank lines are skipped. Each row
-    carries ``source_file``, the name of the file it came from.
+    Lines are read as text and parsed with ``from_json``, so each line is
+    one record and blank lines are skipped. ``mode='FAILFAST'`` stops the
+    job at the first malformed line. ``mode='QUARANTINE'`` keeps reading and
+    returns malformed lines, with their file, as a second DataFrame. Each
+    row carries ``source_file``, the name of the file it came from.
     """
     if isinstance(paths, str):
         paths = [paths]
-    if mode == "FAILFAST":
-        df = spark.read.schema(POST_JSON).option("mode", "FAILFAST").json(list(paths))
-        return df.withColumn("source_file", F.col("_metadata.file_name")), None
-    if mode != "QUARANTINE":
+    if mode not in ("FAILFAST", "QUARANTINE"):
         raise ValueError(f"unknown mode {mode!r}")
+    lines = (spark.read.text(list(paths))
+             .select("value", F.col("_metadata.file_name").alias("source_file"))
+             .where(F.trim("value") != ""))
+    if mode == "FAILFAST":
+        rec = F.from_json("value", POST_JSON, {"mode": "FAILFAST"})
+        return lines.select(rec.alias("r"), "source_file").select("r.*", "source_file"), None
     schema = StructType(POST_JSON.fields + [StructField(CORRUPT_COL, StringType())])
-    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT_COL).json(list(paths))
-           .withColumn("source_file", F.col("_metadata.file_name")))
-    # Spark refuses queries that touch only the corrupt-record column of a
-    # raw JSON scan, so the split keeps other columns alongside it.
-    good = raw.where(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
-    bad = raw.where(F.col(CORRUPT_COL).isNotNull()).select(
-        "source_file", F.col(CORRUPT_COL).alias("line"), "post_id")
-    return good, bad.drop("post_id")
+    rec = F.from_json("value", schema, {"mode": "PERMISSIVE",
+                                        "columnNameOfCorruptRecord": CORRUPT_COL})
+    parsed = lines.select(rec.alias("r"), "source_file")
+    good = (parsed.where(F.col(f"r.{CORRUPT_COL}").isNull())
+            .select(*[F.col(f"r.{f.name}") for f in POST_JSON.fields], "source_file"))
+    bad = (parsed.where(F.col(f"r.{CORRUPT_COL}").isNotNull())
+           .select("source_file", F.col(f"r.{CORRUPT_COL}").alias("line")))
+    return good, bad
 
 
 def month_files(months: Sequence[str]) -> list[str]:

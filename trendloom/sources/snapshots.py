@@ -92,7 +92,9 @@ def read_log_lines(spark: SparkSession, paths) -> DataFrame:
     numbering needs no ordering across tasks; rotate logs so that no single
     file outgrows one task's memory.
     """
-    whole = spark.read.option("wholetext", "true").text(paths)
+    whole = spark.read.text(paths, wholetext=True)
+    # The line break ending the last line does not start another line.
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     return whole.select(F.col("_metadata.file_path").alias("file_path"),
-                        F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")).select(
+                        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")).select(
         "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
