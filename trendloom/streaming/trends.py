@@ -133,24 +133,28 @@ class TrendWriter(PaneWriter):
                       .withColumn("day", _day("window_end"))
                       .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
                       .persist())
-            self._write_windows(counts)
+            folders = len(W.KINDS) * 24 * ((last_day - first_day).days + 1)
+            self._write_windows(counts, folders)
             counts.unpersist()
         finally:
             panes.unpersist()
 
-    def _write_windows(self, counts: DataFrame) -> None:
+    def _write_windows(self, counts: DataFrame, folders: int) -> None:
         dyn = {"partitionOverwriteMode": "dynamic"}
         (counts.select("kind", "window_end", "key", "n", "day").write.mode("overwrite")
          .options(**dyn).partitionBy("day").parquet(f"{self.root}/windows"))
         # Snapshot lines 'key<TAB>n' per kind, day and window, count descending;
         # line breaks inside keys become spaces so each key stays on one line.
         # A range partitioning on the sort key spreads a huge window over many
-        # ordered part files instead of one task.
+        # ordered part files, and the snapshot folders over many tasks. Its
+        # partition count is explicit (about 64 folders per task), so adaptive
+        # execution does not merge it back into one task writing every folder.
         line_key = sanitize(F.col("key"), "line")
         snap = counts.select("kind", "day", F.unix_millis("window_end").alias("window_ms"), "n",
                              F.concat_ws("\t", line_key, F.col("n").cast("string")).alias("value"))
         order = [F.col("kind"), F.col("day"), F.col("window_ms"), F.desc("n"), F.col("value")]
-        (snap.repartitionByRange(*order).sortWithinPartitions(*order)
+        tasks = max(1, min(folders // 64, 2 * counts.sparkSession.sparkContext.defaultParallelism))
+        (snap.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
          .select("kind", "day", "window_ms", "value").write.mode("overwrite").options(**dyn)
          .partitionBy("kind", "day", "window_ms").text(f"{self.root}/snapshots"))
         (W.window_stats(counts).withColumn("day", _day("window_end"))
@@ -168,7 +172,7 @@ def start_trends(tweets: DataFrame, root: str, checkpoint: str, stop: Sequence[s
     """Start the trends job over a streaming tweets DataFrame.
 
     Outputs below ``root``: ``panes``, ``windows`` (kind, window_end, key, n),
-    ``snapshots`` (TSV, kind=/w= folders), ``stats`` and ``top_texts``.
+    ``snapshots`` (TSV, kind=/day=/window_ms= folders), ``stats`` and ``top_texts``.
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
     processes what is available and stops.
     """
