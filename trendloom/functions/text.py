@@ -88,9 +88,17 @@ def contains_any(text, terms) -> Column:
     return cond
 
 
+# A piece of the text between single spaces that starts with '#': a '#' at the
+# start or right after a space, up to the next space.
+HASHTAG = r"(?<![^ ])#[^ ]*"
+# A maximal run of a-z, 0-9, '#' and '@' of two or more characters that does
+# not start with '#', '@' or 'http'.
+TWEET_WORD = r"(?<![a-z0-9#@])(?![#@]|http)[a-z0-9#@]{2,}"
+
+
 def hashtags(text) -> Column:
     """Pieces of the text split on single spaces that start with '#', as written."""
-    return F.filter(F.split(_col(text), " "), lambda piece: piece.startswith("#"))
+    return F.regexp_extract_all(_col(text), F.lit(HASHTAG), 0)
 
 
 def tweet_words(text) -> Column:
@@ -100,9 +108,7 @@ def tweet_words(text) -> Column:
     blanked; pieces starting with '#', '@' or 'http' and one-character pieces
     are dropped.
     """
-    pieces = F.regexp_extract_all(F.lower(_col(text)), F.lit("[a-z0-9#@]+"), 0)
-    return F.filter(pieces, lambda p: (F.length(p) > 1)
-                    & ~p.startswith("#") & ~p.startswith("@") & ~p.startswith("http"))
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(TWEET_WORD), 0)
 
 
 def place_label(place, sep: str = "") -> Column:

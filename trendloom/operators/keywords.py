@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions import text as T
-from trendloom.functions.lexicon import word_list
+from trendloom.functions.lexicon import MAX_WORDS
 
 
 def stopword_set(stopword_lines: DataFrame, extra: Sequence[str] = (),
@@ -23,9 +23,60 @@ def stopword_set(stopword_lines: DataFrame, extra: Sequence[str] = (),
     return words.where(F.length("word") > 0).distinct()
 
 
-def stopword_list(stopword_lines: DataFrame, extra: Sequence[str] = ()) -> list[str]:
-    """The stop-word set as a checked, bounded Python list for ``isin`` tests."""
-    return word_list(stopword_set(stopword_lines, extra))
+class StopWords:
+    """A stop-word set: a hash-set test when it is small, an anti join when it is not.
+
+    Up to ``limit`` words the set is collected and tested with ``isin``
+    (a hash lookup in generated code). A larger set stays a DataFrame and is
+    removed with a left anti join, which Spark broadcasts or shuffles by its
+    measured size.
+    """
+
+    def __init__(self, words: list[str] | None = None, table: DataFrame | None = None):
+        self.words, self.table = words, table
+
+    @classmethod
+    def from_words(cls, words: DataFrame, limit: int = MAX_WORDS) -> "StopWords":
+        distinct = words.select("word").where(F.col("word").isNotNull()).distinct()
+        rows = distinct.limit(limit + 1).collect()
+        if len(rows) <= limit:
+            return cls(words=sorted(r[0] for r in rows))
+        return cls(table=distinct)
+
+    @property
+    def small(self) -> bool:
+        return self.words is not None
+
+    def __bool__(self) -> bool:
+        return self.table is not None or bool(self.words)
+
+    def __iter__(self):
+        if not self.small:
+            raise TypeError("a large stop-word set is a DataFrame; use drop()")
+        return iter(self.words)
+
+    def drop(self, df: DataFrame, col: str = "word") -> DataFrame:
+        """Rows of ``df`` whose ``col`` is not a stop word."""
+        if self.small:
+            return df.where(~F.col(col).isin(self.words)) if self.words else df
+        return df.join(self.table.withColumnRenamed("word", col), col, "left_anti")
+
+
+def stopwords(stopword_lines: DataFrame, extra: Sequence[str] = (),
+              limit: int = MAX_WORDS) -> StopWords:
+    """The stop-word set of the lines plus extra terms."""
+    return StopWords.from_words(stopword_set(stopword_lines, extra), limit)
+
+
+def drop_stopwords(out: DataFrame, stop, col: str = "word") -> DataFrame:
+    """Rows of ``out`` whose ``col`` is not in ``stop`` (a list or a StopWords set)."""
+    if isinstance(stop, StopWords):
+        return stop.drop(out, col)
+    return out.where(~F.col(col).isin(list(stop))) if stop else out
+
+
+def _drop(out: DataFrame, stop) -> DataFrame:
+    return drop_stopwords(out, stop, "word")
 
 
 def keyword_tokens(df: DataFrame, text_col: str, stop: Sequence[str],
@@ -35,27 +86,21 @@ def keyword_tokens(df: DataFrame, text_col: str, stop: Sequence[str],
     exploded = df.select(*keep, F.explode(T.tokens(F.col(text_col))).alias("tok"))
     word = F.lower(F.col("tok"))
     out = exploded.where(T.is_ascii_alnum("tok")).select(*keep, word.alias("word"))
-    if stop:
-        out = out.where(~F.col("word").isin(list(stop)))
-    return out
+    return _drop(out, stop)
 
 
 def alnum_tokens(df: DataFrame, text_col: str, stop: Sequence[str],
                  keep: Sequence[str] = ()) -> DataFrame:
     """One row per a-z0-9 run of the lower-cased text that is not a stop word."""
     out = df.select(*keep, F.explode(T.alnum_words(F.col(text_col))).alias("word"))
-    if stop:
-        out = out.where(~F.col("word").isin(list(stop)))
-    return out
+    return _drop(out, stop)
 
 
 def loose_tokens(df: DataFrame, text_col: str, stop: Sequence[str],
                  keep: Sequence[str] = ()) -> DataFrame:
     """One row per loose-tokenizer word that is not a stop word."""
     out = df.select(*keep, F.explode(T.loose_words(F.col(text_col))).alias("word"))
-    if stop:
-        out = out.where(~F.col("word").isin(list(stop)))
-    return out
+    return _drop(out, stop)
 
 
 def count_words(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -44,23 +44,25 @@ def candidate_names(candidates: DataFrame, col: str = "full_name") -> list[str]:
 
 
 def mentioned(text: Column, names: Sequence[str], ignore_case: bool = False) -> Column:
-    """Array of the names the text contains as substrings, in name order.
+    """Array holding, per name, the name when the text contains it, else null.
 
     Built from one ``contains`` per name, so the test stays in generated code;
-    ``explode`` of this array is the theta join of posts and candidates.
+    exploding it and dropping the nulls is the theta join of posts and
+    candidates.
     """
     if ignore_case:
         text = F.lower(text)
     hits = [F.when(text.contains(n.lower() if ignore_case else n), F.lit(n)) for n in names]
     if not hits:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*hits))
+    return F.array(*hits)
 
 
 def tag_mentions(df: DataFrame, names: Sequence[str], text_col: str = "body",
                  out_col: str = "candidate", ignore_case: bool = False) -> DataFrame:
     """One row per input row and name it mentions; rows naming none vanish."""
-    return df.withColumn(out_col, F.explode(mentioned(F.col(text_col), names, ignore_case)))
+    return (df.withColumn(out_col, F.explode(mentioned(F.col(text_col), names, ignore_case)))
+            .where(F.col(out_col).isNotNull()))
 
 
 def with_post_time(df: DataFrame, raw: str = "created_utc") -> DataFrame:

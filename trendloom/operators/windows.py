@@ -32,21 +32,40 @@ def _pair(kind: str, key: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"))
 
 
-def keywords_of(text: Column, stop: Sequence[str]) -> Column:
+def _small_stop(stop) -> list[str] | None:
+    """The stop words as a list when they can be tested in place, else None."""
+    if getattr(stop, "small", True):
+        return list(stop) if stop else []
+    return None
+
+
+def keywords_of(text: Column, stop) -> Column:
     words = T.tweet_words(text)
-    if stop:
-        words = F.filter(words, lambda w: ~w.isin(list(stop)))
+    small = _small_stop(stop)
+    if small:
+        words = F.filter(words, lambda w: ~w.isin(small))
     return words
 
 
-def key_occurrences(tweets: DataFrame, stop: Sequence[str], weight: str = "hashtag",
+def key_occurrences(tweets: DataFrame, stop, weight: str = "hashtag",
                     time_col: str = "ts", kinds: Sequence[str] = KINDS) -> DataFrame:
     """Rows of (time, kind, key), one per counted occurrence.
 
     ``weight='hashtag'`` counts a tweet once per hashtag occurrence for every
     kind, and not at all without a hashtag. ``weight='tweet'`` counts each
-    tweet once: one text, one place, each keyword and each hashtag.
+    tweet once: one text, one place, each keyword and each hashtag. ``stop``
+    is a list of stop words or a ``StopWords`` set; a large set is removed
+    from the keyword rows with an anti join.
     """
+    occ = _key_occurrences(tweets, stop, weight, time_col, kinds)
+    if "keywords" in kinds and _small_stop(stop) is None:
+        stop_keys = stop.table.select(F.lit("keywords").alias("kind"), F.col("word").alias("key"))
+        occ = occ.join(stop_keys, ["kind", "key"], "left_anti")
+    return occ
+
+
+def _key_occurrences(tweets: DataFrame, stop, weight: str, time_col: str,
+                     kinds: Sequence[str]) -> DataFrame:
     tags = T.hashtags(F.col("text"))
     text_key = F.lower(F.col("text"))
     place = T.place_label(F.col("place"))

@@ -37,4 +37,6 @@ def export_csv(df: DataFrame, path: str, schema: StructType, order=None) -> Data
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of a job; also pins the session to UTC."""
+    use_utc(spark)
     return run_dir(spark, job)

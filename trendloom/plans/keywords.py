@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from trendloom.operators.keywords import (
-    alnum_tokens, count_words, keyword_tokens, loose_tokens, stopword_list, stopword_set as _stopset,
+    alnum_tokens, count_words, keyword_tokens, loose_tokens, stopwords, stopword_set as _stopset,
 )
 from trendloom.operators.mentions import in_community
 from trendloom.operators.ranking import top_k, top_k_per_group
@@ -49,7 +49,7 @@ def _ranked(counts: DataFrame, k: int) -> DataFrame:
 def community_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent keywords of the politics community."""
     posts, lines = tables(spark, data_dir, "posts", "stopword_lines")
-    stop = stopword_list(lines)
+    stop = stopwords(lines)
     words = keyword_tokens(posts.where(in_community("politics")), "body", stop)
     return _ranked(count_words(words), k)
 
@@ -83,7 +83,7 @@ CANDIDATE_KEYWORDS_SCHEMA = StructType([
 
 def top_candidate_keywords(posts: DataFrame, candidates: DataFrame, lines: DataFrame,
                            k: int = 15) -> DataFrame:
-    stop = stopword_list(lines)
+    stop = stopwords(lines)
     counts = candidate_keyword_counts(posts, candidates, stop)
     return (top_k_per_group(counts, ["candidate"], word_order(), k)
             .select("candidate", F.col("rank").cast("int"), "word", "n"))
@@ -116,7 +116,7 @@ SELECT * FROM r WHERE rank <= 15
 def candidate_yearly_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top keywords per candidate and UTC year of politics posts naming them."""
     posts, candidates, lines = tables(spark, data_dir, "posts", "candidates", "stopword_lines")
-    stop = stopword_list(lines)
+    stop = stopwords(lines)
     counts = candidate_keyword_counts(posts, candidates, stop, by_year=True)
     return (top_k_per_group(counts, ["candidate", "year"], word_order(), k)
             .select("candidate", F.col("year").cast("int"), F.col("rank").cast("int"),
@@ -145,7 +145,7 @@ SELECT * FROM r WHERE rank <= 10
 def topic_top_words_loose(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Top words of posts about the lead candidate with the loose tokenizer."""
     posts, lines = tables(spark, data_dir, "posts", "stopword_lines")
-    stop = stopword_list(lines)
+    stop = stopwords(lines)
     words = loose_tokens(posts.where(about_lead()), "body", stop)
     return _ranked(count_words(words), k)
 
@@ -168,7 +168,7 @@ FROM c ORDER BY n DESC, word LIMIT 100
 def politics_top_words_alnum(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Top a-z0-9 words of the politics community, stop words removed."""
     posts, lines = tables(spark, data_dir, "posts", "stopword_lines")
-    stop = stopword_list(lines)
+    stop = stopwords(lines)
     words = alnum_tokens(posts.where(in_community("politics")), "body", stop)
     return _ranked(count_words(words), k)
 

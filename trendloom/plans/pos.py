@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from trendloom.functions import text as T
 from trendloom.functions.pos import tagged_tokens, with_pos_tags
-from trendloom.operators.keywords import stopword_list
+from trendloom.operators.keywords import drop_stopwords, stopwords
 from trendloom.operators.ranking import top_k_per_group
 from trendloom.plans.common import export_csv, job_dir, tables
 from trendloom.plans.keywords import CANDIDATE_KEYWORDS_SCHEMA, top_candidate_keywords, word_order
@@ -29,7 +29,7 @@ def post_pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate(posts.select("post_id", "body")).select("post_id", "n_words", "pos")
 
 
-def tagged_word_counts(posts: DataFrame, candidates: DataFrame, stop: Sequence[str],
+def tagged_word_counts(posts: DataFrame, candidates: DataFrame, stop,
                        tags: Sequence[str]) -> DataFrame:
     """(candidate, word, n): tokens with one of ``tags`` in politics posts naming each candidate.
 
@@ -41,13 +41,12 @@ def tagged_word_counts(posts: DataFrame, candidates: DataFrame, stop: Sequence[s
     words = (pairs.where(F.col("tag").isin(list(tags)))
              .select("candidate", F.col("token").alias("word"))
              .where(T.is_ascii_alnum("word")))
-    if stop:
-        words = words.where(~F.col("word").isin(list(stop)))
+    words = drop_stopwords(words, stop)
     return words.groupBy("candidate", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_tagged(posts, candidates, lines, tags, k=15) -> DataFrame:
-    stop = stopword_list(lines)
+    stop = stopwords(lines)
     counts = tagged_word_counts(posts, candidates, stop, tags)
     return (top_k_per_group(counts, ["candidate"], word_order(), k)
             .select("candidate", F.col("rank").cast("int"), "word", "n"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import (
 from trendloom.functions import text as T
 from trendloom.functions.time import epoch_seconds, utc_month
 from trendloom.operators.mentions import (
-    candidate_names, entity_year_grid, fill_grid, in_community, mentioned, tag_mentions,
+    candidate_names, entity_year_grid, fill_grid, in_community, tag_mentions,
     with_post_time,
 )
 from trendloom.operators.ranking import top_k

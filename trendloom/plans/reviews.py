@@ -78,7 +78,7 @@ def review_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _review_parts(spark: SparkSession, data_dir: str):
     (reviews,) = tables(spark, data_dir, "reviews")
-    docs = review_split_of(reviews).withColumn("words", T.classifier_words("text")).persist()
+    docs = review_split_of(reviews).withColumn("words", T.classifier_words("text"))
     categories = NB.categories_of(docs, "category")
     train_docs = docs.where(F.col("split") == "train")
     model = NB.train(train_docs, "category", "words", categories)
@@ -91,7 +91,6 @@ def train_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "train_review_classifier")
     docs.select("file_id", "category", "split").write.mode("overwrite").parquet(f"{out}/split")
     model.write.mode("overwrite").parquet(f"{out}/model")
-    docs.unpersist()
     return spark.read.parquet(f"{out}/model").select("category", "word", "docs", "log_prob")
 
 
@@ -226,7 +225,7 @@ def labeled_post_classifier_accuracy(spark: SparkSession, data_dir: str) -> Data
     (labeled,) = tables(spark, data_dir, "labeled_posts")
     rows = (clean_labels(labeled).withColumn("row_id", F.monotonically_increasing_id())
             .withColumn("words", T.classifier_words("text")))
-    split = NB.split_by_order(rows, "label", [F.asc("text")]).persist()
+    split = NB.split_by_order(rows, "label", [F.asc("text")])
     categories = NB.categories_of(split, "label")
     model = NB.train(split.where(F.col("split") == "train"), "label", "words", categories)
     test = split.where(F.col("split") == "test")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendloom.functions import text as T
 from trendloom.functions.lexicon import Lexicon
 from trendloom.operators import windows as W
-from trendloom.operators.keywords import stopword_list
+from trendloom.operators.keywords import stopwords
 from trendloom.operators.mentions import candidate_names, tag_mentions
 from trendloom.plans.common import SEARCH_TERMS, job_dir, tables
 from trendloom.streaming import archive as A
@@ -24,10 +24,10 @@ from trendloom.streaming import trends as S
 from trendloom.streaming.sources import read_tweet_stream, run
 
 
-def tweet_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def tweet_stop_words(spark: SparkSession, data_dir: str):
     """Stop words of the trends job: the stop-word file plus the search terms."""
     (lines,) = tables(spark, data_dir, "stopword_lines")
-    return stopword_list(lines, extra=SEARCH_TERMS)
+    return stopwords(lines, extra=SEARCH_TERMS)
 
 
 # -- batch jobs ------------------------------------------------------------

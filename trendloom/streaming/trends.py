@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from trendloom.functions.lexicon import Lexicon
 from trendloom.functions.text import sanitize
 from trendloom.operators import windows as W
-from trendloom.streaming.sources import ensure_table, run
+from trendloom.streaming.sources import ensure_table
 
 PANE_SCHEMA = StructType([
     StructField("kind", StringType()), StructField("key", StringType()),
@@ -52,10 +52,10 @@ def _day(ts_col: str):
 class PaneWriter:
     """foreachBatch function writing the pane partials of one micro-batch."""
 
-    def __init__(self, root: str, stop: Sequence[str], terms: Sequence[str],
+    def __init__(self, root: str, stop, terms: Sequence[str],
                  weight: str = "hashtag", time_col: str = "ts",
                  kinds: Sequence[str] = W.KINDS):
-        self.root, self.stop, self.terms = root, list(stop), list(terms)
+        self.root, self.stop, self.terms = root, stop, list(terms)
         self.weight, self.time_col, self.kinds = weight, time_col, list(kinds)
 
     @property
@@ -200,5 +200,5 @@ def read_top_texts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TOP_TEXTS_SCHEMA).parquet(f"{root}/top_texts").drop("day")
 
 
-__all__ = ["run", "start_pane_stream", "start_trends", "read_panes", "read_windows",
+__all__ = ["start_pane_stream", "start_trends", "read_panes", "read_windows",
            "read_stats", "read_top_texts"]
