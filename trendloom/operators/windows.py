@@ -60,7 +60,7 @@ def key_occurrences(tweets: DataFrame, stop, weight: str = "hashtag",
     occ = _key_occurrences(tweets, stop, weight, time_col, kinds)
     if "keywords" in kinds and _small_stop(stop) is None:
         stop_keys = stop.table.select(F.lit("keywords").alias("kind"), F.col("word").alias("key"))
-        occ = occ.join(stop_keys, ["kind", "key"], "left_anti")
+        occ = occ.join(stop_keys, ["kind", "key"], "left_anti").select(time_col, "kind", "key")
     return occ
 
 
