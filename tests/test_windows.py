@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ def test_trends_stream_equals_batch_across_restart(spark, sf_small, scratch_dir)
     root, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     # First run sees two files; the restart sees a third and must resume.
     for i, part in enumerate(parts):
-        os.rename(part, f"{landing}/part{i}")
+        shutil.copytree(part, f"{landing}/part{i}")
         if i == 0:
             continue
         stream = read_tweet_stream(spark, landing + "/*", max_files_per_trigger=1)
@@ -162,3 +163,23 @@ def test_distinct_estimates_within_five_percent(spark, sf_small):
     joined = exact.join(approx, ["window_end", "kind"], "full").collect()
     assert all(r.n_keys is not None and r.est is not None for r in joined)
     assert all(abs(r.est - r.n_keys) <= 0.05 * r.n_keys for r in joined)
+
+
+def test_trend_snapshots_feed_the_rollups(spark, sf_small, scratch_dir):
+    """The trends job's TSV snapshots parse back into its own window counts."""
+    from trendloom.sources.snapshots import read_snapshot_lines, split_snapshot_lines
+    landing = f"{scratch_dir}/landing"
+    spark.read.parquet(f"{sf_small}/tweets.parquet").write.parquet(landing)
+    root = f"{scratch_dir}/out"
+    stream = read_tweet_stream(spark, landing)
+    run(S.start_trends(stream, root, f"{scratch_dir}/ckpt", STOP, TERMS, Lexicon([], [])))
+    valid, quarantine = split_snapshot_lines(read_snapshot_lines(spark, f"{root}/snapshots"))
+    windows = S.read_windows(spark, root).select(
+        "kind", "window_end", _line_key("key").alias("key"), "n")
+    assert quarantine.count() == 0
+    assert valid.exceptAll(windows).count() == 0 and windows.exceptAll(valid).count() == 0
+
+
+def _line_key(col):
+    from trendloom.functions.text import sanitize
+    return sanitize(F.col(col), "line")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.text import _SPACE_CLASS
 
-# Snapshot paths: trends/<kind>/<letter>-<epoch ms>/part-NNNNN
+# Snapshot paths: trends/<kind>/<letter>-<epoch ms>/part-NNNNN, or the
+# partitioned layout the trends job writes: kind=<kind>/.../window_ms=<ms>/part-*.
 _KIND = r"trends/([^/]+)/"
 _WINDOW_MS = r"trends/[^/]+/[A-Za-z]-([0-9]+)(?:/|\z)"
+_KIND_PART = r"(?:^|/)kind=([^/]+)/"
+_WINDOW_PART = r"/window_ms=([0-9]+)(?:/|\z)"
 # A line's count follows its last tab; the key keeps any earlier tabs.
 _LAST_TAB = r"(?s)^(.*)\t([^\t]*)\z"
 _TRIM = rf"^[{_SPACE_CLASS}]+|[{_SPACE_CLASS}]+\z"
@@ -31,10 +34,13 @@ def split_snapshot_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = F.regexp_extract("line", _LAST_TAB, 1)
     count_text = F.regexp_replace(F.regexp_extract("line", _LAST_TAB, 2), _TRIM, "")
     n = F.when(has_tab & count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("bigint"))
-    ms = F.regexp_extract("file_path", _WINDOW_MS, 1)
+    ms = F.concat(F.regexp_extract("file_path", _WINDOW_MS, 1),
+                  F.regexp_extract("file_path", _WINDOW_PART, 1))
+    kind = F.concat(F.regexp_extract("file_path", _KIND, 1),
+                    F.regexp_extract("file_path", _KIND_PART, 1))
     parsed = lines.select(
         "file_path", "line",
-        F.regexp_extract("file_path", _KIND, 1).alias("kind"),
+        kind.alias("kind"),
         F.when(ms != "", F.timestamp_millis(ms.try_cast("bigint"))).alias("window_end"),
         key.alias("key"), n.alias("n"))
     valid = parsed.where(F.col("n").isNotNull()).select("kind", "window_end", "key", "n")
