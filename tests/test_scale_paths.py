@@ -48,3 +48,15 @@ def test_sliding_total_is_twelve_times_pane_total(spark, events):
 def _at_hour(hour):
     import datetime as dt
     return dt.datetime(2016, 3, 1) + dt.timedelta(hours=hour, minutes=17)
+
+
+def test_large_lexicon_scores_by_join(spark, sf_small):
+    from trendloom.functions.lexicon import Lexicon
+    words = spark.read.parquet(f"{sf_small}/sentiment_words.parquet")
+    small, large = Lexicon.from_table(words), Lexicon.from_table(words, limit=5)
+    assert small.small and not large.small
+    posts = spark.read.parquet(f"{sf_small}/posts.parquet").select("post_id", "body")
+    for method in ("add_score", "add_polarity", "add_counts"):
+        a = getattr(small, method)(posts, "body")
+        b = getattr(large, method)(posts, "body")
+        assert sorted(a.collect()) == sorted(b.collect()), method

@@ -439,16 +439,28 @@ FROM posts WHERE source_file IN ('RC_2012-04.json', 'RC_2012-05.json')
 """
 
 
+def row_digest(cols: list[str]):
+    """SHA-256 of a row's values, with null and empty told apart.
+
+    Repeated-line checks group by this digest instead of the full row, so
+    the shuffle carries 32 bytes per row rather than every comment body.
+    """
+    marked = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in cols]
+    return F.sha2(F.concat_ws("\u0001", *marked), 256)
+
+
 def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: rows, distinct posts, repeated lines, untimed and late rows.
 
-    Whole rows are first counted per distinct row (spread by the hash of
-    the full row), then rolled up per file, so no file's rows meet in one
-    task before the partial aggregate.
+    Whole rows are first counted per distinct row (keyed by the file and a
+    digest of the row, so bodies do not cross the shuffle), then rolled up
+    per file; no file's rows meet in one task before the partial aggregate.
     """
     (posts,) = tables(spark, data_dir, "posts")
     cols = ["post_id", "subreddit", "author", "body", "created_utc", "source_file"]
-    per_row = posts.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = (posts.select("source_file", "post_id", "created_utc", row_digest(cols).alias("_d"))
+               .groupBy("source_file", "_d", "post_id", "created_utc")
+               .agg(F.count(F.lit(1)).alias("copies")))
     ts = F.timestamp_seconds(epoch_seconds("created_utc"))
     other_month = ts.isNotNull() & (F.date_format(ts, "yyyy-MM")
                                     != F.coalesce(file_month("source_file"), F.lit("")))

@@ -162,10 +162,10 @@ def hourly_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, words = tables(spark, data_dir, "snapshot_lines", "sentiment_words")
     lex = Lexicon.from_table(words)
     valid, _ = split_snapshot_lines(lines)
-    texts = valid.where(F.col("kind") == "tweets")
+    texts = lex.add_polarity(valid.where(F.col("kind") == "tweets"), "key", "_pol")
     return (texts.groupBy(F.date_trunc("hour", "window_end").alias("hour"))
             .agg(F.sum("n").cast("bigint").alias("n"),
-                 F.sum(F.col("n") * lex.polarity("key")).alias("_w"))
+                 F.sum(F.col("n") * F.col("_pol")).alias("_w"))
             .select("hour", "n", F.when(F.col("n") != 0, F.col("_w") / F.col("n"))
                     .cast("double").alias("polarity")))
 
@@ -356,7 +356,7 @@ def rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log = parsed_log(report).persist()
     sentiment = hourly_sentiment_of(log).persist()
     try:
-        texts = valid.where(F.col("kind") == "tweets")
+        texts = lex.add_polarity(valid.where(F.col("kind") == "tweets"), "key", "_pol")
         reports = {
             "daily_keywords": top_k_per_group(
                 valid.where(F.col("kind") == "keywords")
@@ -367,7 +367,7 @@ def rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "hourly_sentiment": sentiment,
             "hourly_polarity": texts.groupBy(F.date_trunc("hour", "window_end").alias("hour"))
             .agg(F.sum("n").cast("bigint").alias("n"),
-                 (F.sum(F.col("n") * lex.polarity("key")) / F.sum("n")).alias("polarity")),
+                 (F.sum(F.col("n") * F.col("_pol")) / F.sum("n")).alias("polarity")),
             "peak_hours": peak_hours_of(hours, sentiment),
             "most_positive_hours": extreme_hours_of(hours, sentiment, highest=True),
             "most_negative_hours": extreme_hours_of(hours, sentiment, highest=False),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from trendloom.functions import text as T
-from trendloom.functions.lexicon import Lexicon
+from trendloom.functions.lexicon import Lexicon, score_from_counts
 from trendloom.operators.mentions import (
     candidate_names, entity_year_grid, in_community, tag_mentions, with_post_time,
 )
@@ -59,13 +59,9 @@ def post_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-text lexicon score of every post row."""
     posts, words = tables(spark, data_dir, "posts", "sentiment_words")
     lex = Lexicon.from_table(words)
-    p, n = lex.counts("body")
-    return (posts.select("post_id", p.alias("positive"), n.alias("negative"))
-            .withColumn("score", _score(F.col("positive"), F.col("negative"))))
-
-
-def _score(p: Column, n: Column) -> Column:
-    return F.when(p + n > 0, (p - n) / (p + n)).otherwise(F.lit(0.0)).cast("double")
+    counted = lex.add_counts(posts.select("post_id", "body"), "body")
+    return counted.select("post_id", "positive", "negative",
+                          score_from_counts(F.col("positive"), F.col("negative")).alias("score"))
 
 
 POST_SENTIMENT_SCORES_SQL = f"""
@@ -80,9 +76,10 @@ def targeted_sentiment(spark: SparkSession, data_dir: str, target: str = TARGET)
     """Score of each politics post toward the target, from its sentences naming it."""
     posts, words = tables(spark, data_dir, "posts", "sentiment_words")
     lex = Lexicon.from_table(words)
-    scored = (posts.where(in_community("politics"))
-              .select("post_id", target_sentences("body", target).alias("_t"))
-              .withColumn("score", F.when(F.col("_t").isNotNull(), lex.score("_t"))))
+    picked = (posts.where(in_community("politics"))
+              .select("post_id", target_sentences("body", target).alias("_t")))
+    scored = (lex.add_score(picked, "_t", "_s")
+              .withColumn("score", F.when(F.col("_t").isNotNull(), F.col("_s"))))
     return scored.select("post_id", polarity_type(F.col("score")).alias("type"), "score")
 
 
@@ -107,9 +104,9 @@ FROM s
 def timeline(posts: DataFrame, lex: Lexicon, terms=("rowan", "vale")) -> DataFrame:
     kept = with_post_time(posts.where(F.coalesce(T.contains_all("body", terms), F.lit(False)))
                           .select("post_id", "body", "created_utc"))
-    return (kept.where(F.col("ts").isNotNull())
-            .select("post_id", F.col("created").alias("created_utc"), "ts", "body",
-                    lex.score(F.lower(F.col("body"))).alias("score")))
+    rows = (kept.where(F.col("ts").isNotNull())
+            .select("post_id", F.col("created").alias("created_utc"), "ts", "body"))
+    return lex.add_score(rows, F.lower(F.col("body")), "score")
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +139,10 @@ def candidate_yearly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, candidates, words = tables(spark, data_dir, "posts", "candidates", "sentiment_words")
     lex = Lexicon.from_table(words)
     tagged = politics_mentions(posts, candidates)
-    per = (tagged.where(F.col("ts").isNotNull())
-           .select("candidate", F.year("ts").alias("year"), lex.score("body").alias("score"))
-           .where(F.col("year").between(*YEARS))
+    rows = (tagged.where(F.col("ts").isNotNull())
+            .select("candidate", F.year("ts").alias("year"), "body")
+            .where(F.col("year").between(*YEARS)))
+    per = (lex.add_score(rows, "body")
            .groupBy("candidate", "year")
            .agg(F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean_score")))
     grid = entity_year_grid(candidates, *YEARS)
@@ -188,9 +186,10 @@ def training_set(posts: DataFrame, lex: Lexicon, target: str = TARGET, offset: i
     """
     naming = posts.where(F.coalesce(F.lower("body").contains(target.lower()), F.lit(False)))
     sliced = slice_rows(naming.select("post_id", "body"), ["post_id"], offset, n)
-    score = lex.score(target_sentences("body", target))
+    scored = lex.add_score(sliced, target_sentences("body", target), "_score")
+    score = F.col("_score")
     label = F.when(score > 0, F.lit(1)).when(score < 0, F.lit(0))
-    return (sliced.select("post_id", label.alias("label"), F.col("body").alias("text"))
+    return (scored.select("post_id", label.alias("label"), F.col("body").alias("text"))
             .where(F.col("label").isNotNull()))
 
 
@@ -223,7 +222,7 @@ def tweet_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, words = tables(spark, data_dir, "tweets", "sentiment_words")
     lex = Lexicon.from_table(words)
     texts = tweets.select(F.lower("text").alias("text")).distinct()
-    return texts.select("text", lex.polarity("text").alias("polarity"))
+    return lex.add_polarity(texts, "text")
 
 
 TWEET_POLARITY_SQL = f"""
@@ -240,8 +239,8 @@ def candidate_daily_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataF
     lex = Lexicon.from_table(words)
     names = candidate_names(candidates)
     tagged = tag_mentions(tweets.select("ts", "text"), names, text_col="text", ignore_case=True)
-    return (tagged.select("candidate", F.to_date("ts").alias("day"),
-                          lex.score("text").alias("score"))
+    rows = tagged.select("candidate", F.to_date("ts").alias("day"), "text")
+    return (lex.add_score(rows, "text")
             .groupBy("candidate", "day")
             .agg(F.count(F.lit(1)).alias("tweets"), F.avg("score").cast("double")
                  .alias("mean_score")))

@@ -225,8 +225,7 @@ def top_texts_scored(spark: SparkSession, data_dir: str, k: int = 40) -> DataFra
     lex = Lexicon.from_table(words)
     panes = stream_panes(spark, data_dir, "top_texts_scored", ["tweets"])
     top = W.top_texts(W.slide_panes(panes), k)
-    return top.select("window_end", F.col("rank").cast("int"), "text", "n",
-                      lex.score("text").alias("score"))
+    return lex.add_score(top.select("window_end", F.col("rank").cast("int"), "text", "n"), "text")
 
 
 def _score_text_sql(t: str) -> str:

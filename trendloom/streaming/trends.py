@@ -160,9 +160,9 @@ class TrendWriter(PaneWriter):
         (W.window_stats(counts).withColumn("day", _day("window_end"))
          .write.mode("overwrite").options(**dyn).partitionBy("day").parquet(f"{self.root}/stats"))
         top = W.top_texts(counts, self.top)
-        (top.select("window_end", F.col("rank").cast("int"), "text", "n",
-                    self.lexicon.score("text").alias("score"))
-         .withColumn("day", _day("window_end"))
+        scored = self.lexicon.add_score(
+            top.select("window_end", F.col("rank").cast("int"), "text", "n"), "text")
+        (scored.withColumn("day", _day("window_end"))
          .write.mode("overwrite").options(**dyn).partitionBy("day").parquet(f"{self.root}/top_texts"))
 
 
