@@ -24,7 +24,7 @@ from trendloom.streaming import trends as S
 from trendloom.streaming.sources import read_tweet_stream, run
 
 
-def tweet_stop_words(spark: SparkSession, data_dir: str):
+def _tweet_stop_words(spark: SparkSession, data_dir: str):
     """Stop words of the trends job: the stop-word file plus the search terms."""
     (lines,) = tables(spark, data_dir, "stopword_lines")
     return stopwords(lines, extra=SEARCH_TERMS)
@@ -121,7 +121,7 @@ GROUP BY 1, 2
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct keys of each kind per 12-hour window sliding hourly."""
     (tweets,) = tables(spark, data_dir, "tweets")
-    stop = tweet_stop_words(spark, data_dir)
+    stop = _tweet_stop_words(spark, data_dir)
     occ = W.key_occurrences(W.tracked(tweets, SEARCH_TERMS), stop)
     return W.window_stats(W.window_counts(occ))
 
@@ -134,7 +134,7 @@ SELECT window_end, kind, CAST(count(*) AS BIGINT) AS n_keys FROM cnt GROUP BY AL
 def window_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per kind and window from merged pane sketches."""
     (tweets,) = tables(spark, data_dir, "tweets")
-    stop = tweet_stop_words(spark, data_dir)
+    stop = _tweet_stop_words(spark, data_dir)
     occ = W.key_occurrences(W.tracked(tweets, SEARCH_TERMS), stop)
     return W.window_distinct_estimates(W.pane_sketches(occ))
 
@@ -144,7 +144,7 @@ def window_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_panes(spark: SparkSession, data_dir: str, job: str, kinds: Sequence[str],
                  weight: str = "hashtag", time_col: str = "ts") -> DataFrame:
     """Run the pane stream over the tweets and return the merged pane counts."""
-    stop = tweet_stop_words(spark, data_dir) if "keywords" in kinds else []
+    stop = _tweet_stop_words(spark, data_dir) if "keywords" in kinds else []
     root = job_dir(spark, job)
     stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
     run(S.start_pane_stream(stream, root, f"{root}/_checkpoint", stop, SEARCH_TERMS, weight,
@@ -253,7 +253,7 @@ def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     (words,) = tables(spark, data_dir, "sentiment_words")
     lex = Lexicon.from_table(words)
-    stop = tweet_stop_words(spark, data_dir)
+    stop = _tweet_stop_words(spark, data_dir)
     root = job_dir(spark, "trend_stream")
     stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
     run(S.start_trends(stream, root, f"{root}/_checkpoint", stop, SEARCH_TERMS, lex))
