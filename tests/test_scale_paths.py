@@ -38,8 +38,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
 @given(st.lists(st.tuples(st.integers(0, 47), st.sampled_from(["a", "b", "c"])),
                 min_size=1, max_size=40))
 def test_sliding_total_is_twelve_times_pane_total(spark, events):
-    rows = [(_at_hour(h), "hashtags", k) for h, k in events]
-    occ = spark.createDataFrame(rows, "ts timestamp, kind string, key string")
+    rows = [(_at_hour(h), "hashtags", k, 1 + h % 3) for h, k in events]
+    occ = spark.createDataFrame(rows, "ts timestamp, kind string, key string, w int")
     panes = W.pane_counts(occ).agg(F.sum("n")).first()[0]
     slid = W.window_counts(occ).agg(F.sum("n")).first()[0]
     assert slid == 12 * panes

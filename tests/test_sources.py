@@ -80,3 +80,21 @@ def test_politics_subset_prunes_by_time(spark, sf_small, scratch_dir):
     assert subset.where(F.col("year").isNull()).count() == \
         posts.where("subreddit = 'politics' AND NOT (created_utc RLIKE '^[0-9]+$')"
                     " OR subreddit = 'politics' AND created_utc IS NULL").count()
+
+
+def test_ingest_json_dumps_quarantines_malformed(spark, scratch_dir):
+    from trendloom.plans.posts import ingest_json_dumps
+    path = write_dump(scratch_dir, "RC_2012-04.json", GOOD + [BROKEN])
+    clean = ingest_json_dumps(spark, [path], f"{scratch_dir}/out")
+    assert sorted(r.post_id for r in clean.collect()) == [1, 2]
+    assert spark.read.parquet(f"{scratch_dir}/out/_malformed").count() == 1
+
+
+def test_clean_labeled_csv(spark, scratch_dir):
+    from trendloom.plans.reviews import clean_labeled_csv
+    # Made-up labelled texts; one label is missing and one is NaN.
+    rows = [(1.0, 'a "quoted"\nline'), (None, "x"), (float("nan"), "y"), (0.0, "b")]
+    write_labeled_csv(spark.createDataFrame(rows, "label double, text string"),
+                      f"{scratch_dir}/in")
+    clean = clean_labeled_csv(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert sorted(tuple(r) for r in clean.collect()) == [(0, "b"), (1, 'a "quoted"\nline')]

@@ -60,7 +60,7 @@ def test_sliding_equals_direct_window(spark, sf_small):
     via_panes = W.window_counts(occ)
     direct = (occ.groupBy("kind", F.window("ts", "12 hours", "1 hour").getField("end")
                           .alias("window_end"), "key")
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.sum("w").cast("bigint").alias("n")))
     assert via_panes.exceptAll(direct).count() == 0
     assert direct.exceptAll(via_panes).count() == 0
 

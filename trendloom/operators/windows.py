@@ -28,8 +28,10 @@ def tracked(tweets: DataFrame, terms: Sequence[str], text_col: str = "text") ->
     return tweets.where(F.coalesce(T.has_word(text_col, terms), F.lit(False)))
 
 
-def _pair(kind: str, key: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"))
+def _pair(kind: str, key: Column, weight) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"),
+                    (weight if isinstance(weight, Column) else F.lit(weight)).cast("int")
+                    .alias("w"))
 
 
 def _small_stop(stop) -> list[str] | None:
@@ -49,59 +51,45 @@ def keywords_of(text: Column, stop) -> Column:
 
 def key_occurrences(tweets: DataFrame, stop, weight: str = "hashtag",
                     time_col: str = "ts", kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Rows of (time, kind, key), one per counted occurrence.
+    """Rows of (time, kind, key, w): each key a tweet contributes, with its weight.
 
     ``weight='hashtag'`` counts a tweet once per hashtag occurrence for every
-    kind, and not at all without a hashtag. ``weight='tweet'`` counts each
-    tweet once: one text, one place, each keyword and each hashtag. ``stop``
-    is a list of stop words or a ``StopWords`` set; a large set is removed
-    from the keyword rows with an anti join.
+    kind, and not at all without a hashtag: each tag adds 1 to itself, and
+    the text, the place and every keyword occurrence carry weight k, the
+    number of hashtag occurrences. ``weight='tweet'`` gives every key weight
+    1. Carrying k as a weight instead of repeating rows k times keeps the
+    rows per tweet independent of its hashtags. ``stop`` is a list of stop
+    words or a ``StopWords`` set; a large set is removed with an anti join.
     """
     occ = _key_occurrences(tweets, stop, weight, time_col, kinds)
     if "keywords" in kinds and _small_stop(stop) is None:
         stop_keys = stop.table.select(F.lit("keywords").alias("kind"), F.col("word").alias("key"))
-        occ = occ.join(stop_keys, ["kind", "key"], "left_anti").select(time_col, "kind", "key")
+        occ = (occ.join(stop_keys, ["kind", "key"], "left_anti")
+               .select(time_col, "kind", "key", "w"))
     return occ
 
 
 def _key_occurrences(tweets: DataFrame, stop, weight: str, time_col: str,
                      kinds: Sequence[str]) -> DataFrame:
+    if weight not in ("hashtag", "tweet"):
+        raise ValueError(f"unknown weight {weight!r}")
     tags = T.hashtags(F.col("text"))
-    text_key = F.lower(F.col("text"))
-    place = T.place_label(F.col("place"))
-    kws = keywords_of(F.col("text"), stop)
-    if weight == "hashtag":
-        per_tag = tweets.select(F.col(time_col).alias("_t"), F.explode(tags).alias("_tag"),
-                                text_key.alias("_text"), place.alias("_place"),
-                                kws.alias("_kws"))
-        singles = []
-        if "hashtags" in kinds:
-            singles.append(_pair("hashtags", F.col("_tag")))
-        if "tweets" in kinds:
-            singles.append(_pair("tweets", F.col("_text")))
-        if "places" in kinds:
-            singles.append(_pair("places", F.col("_place")))
-        pairs = F.array(*singles) if singles else F.array().cast(
-            "array<struct<kind:string,key:string>>")
-        if "keywords" in kinds:
-            pairs = F.concat(pairs, F.transform("_kws", lambda k: _pair("keywords", k)))
-        return per_tag.select(F.col("_t").alias(time_col), F.inline(pairs))
-    if weight == "tweet":
-        parts = []
-        if "hashtags" in kinds:
-            parts.append(F.transform(tags, lambda t: _pair("hashtags", t)))
-        singles = []
-        if "tweets" in kinds:
-            singles.append(_pair("tweets", text_key))
-        if "places" in kinds:
-            singles.append(_pair("places", place))
-        if singles:
-            parts.append(F.array(*singles))
-        if "keywords" in kinds:
-            parts.append(F.transform(kws, lambda k: _pair("keywords", k)))
-        pairs = F.concat(*parts) if len(parts) > 1 else parts[0]
-        return tweets.select(F.col(time_col), F.inline(pairs))
-    raise ValueError(f"unknown weight {weight!r}")
+    w = F.size(tags) if weight == "hashtag" else F.lit(1)
+    parts = []
+    if "hashtags" in kinds:
+        parts.append(F.transform(tags, lambda t: _pair("hashtags", t, 1)))
+    singles = []
+    if "tweets" in kinds:
+        singles.append(_pair("tweets", F.lower(F.col("text")), w))
+    if "places" in kinds:
+        singles.append(_pair("places", T.place_label(F.col("place")), w))
+    if singles:
+        parts.append(F.array(*singles))
+    if "keywords" in kinds:
+        parts.append(F.transform(keywords_of(F.col("text"), stop),
+                                 lambda k: _pair("keywords", k, w)))
+    pairs = F.concat(*parts) if len(parts) > 1 else parts[0]
+    return tweets.select(F.col(time_col), F.inline(pairs)).where(F.col("w") > 0)
 
 
 def pane_end(ts: Column, pane_seconds: int = HOUR) -> Column:
@@ -111,10 +99,10 @@ def pane_end(ts: Column, pane_seconds: int = HOUR) -> Column:
 
 def pane_counts(occurrences: DataFrame, time_col: str = "ts",
                 pane_seconds: int = HOUR) -> DataFrame:
-    """(kind, key, pane_end, n): occurrences per tumbling pane."""
+    """(kind, key, pane_end, n): weighted occurrences per tumbling pane."""
     return (occurrences.groupBy("kind", "key", pane_end(F.col(time_col), pane_seconds)
                                 .alias("pane_end"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.sum("w").cast("bigint").alias("n")))
 
 
 def slide_panes(panes: DataFrame, window_panes: int = 12, pane_seconds: int = HOUR,

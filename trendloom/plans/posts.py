@@ -16,7 +16,8 @@ from trendloom.operators.mentions import (
 )
 from trendloom.operators.ranking import top_k
 from trendloom.plans.common import LEAD_PHRASE, LEAD_TERMS, YEARS, export_csv, job_dir, tables
-from trendloom.sources.dumps import file_month
+from trendloom.session import use_utc
+from trendloom.sources.dumps import file_month, read_dumps
 
 # DuckDB helper: a post's time in epoch seconds, null unless created_utc is
 # ASCII digits only.
@@ -568,3 +569,19 @@ def candidate_volume_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, candidates = tables(spark, data_dir, "posts", "candidates")
     names = candidate_names(candidates)
     return volume_matrix(yearly_volume(posts, candidates), names)
+
+
+def ingest_json_dumps(spark: SparkSession, paths, out: str, mode: str = "QUARANTINE"
+                      ) -> DataFrame:
+    """Load raw JSON-lines dumps into the clean posts table below ``out``.
+
+    ``mode='FAILFAST'`` stops at the first malformed line; ``'QUARANTINE'``
+    writes malformed lines with their file to ``out/_malformed`` and goes on.
+    Untimed rows go to ``out/_quarantine`` as in ``write_clean_posts``.
+    """
+    use_utc(spark)
+    raw, malformed = read_dumps(spark, paths, mode)
+    clean = write_clean_posts(raw, out)
+    if malformed is not None:
+        malformed.write.mode("overwrite").parquet(f"{out}/_malformed")
+    return clean

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from trendloom.functions import text as T
 from trendloom.operators import naive_bayes as NB
 from trendloom.plans.common import job_dir, tables
+from trendloom.sources.corpus import read_labeled_csv
 
 REVIEW_TIE = "neg"
 LABEL_TIE = 0
@@ -206,6 +207,12 @@ def clean_labels(labeled: DataFrame) -> DataFrame:
     return labeled.where(ok).select(F.col("label").cast("int").alias("label"), "text")
 
 
+def clean_labeled_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Read a labelled CSV export (quoted text may span lines) and write the clean rows."""
+    clean_labels(read_labeled_csv(spark, path)).write.mode("overwrite").parquet(out)
+    return spark.read.schema(LABELED_SCHEMA).parquet(out)
+
+
 def labeled_posts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled texts without unlabelled rows, written as a table."""
     (labeled,) = tables(spark, data_dir, "labeled_posts")
