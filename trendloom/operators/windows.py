@@ -73,11 +73,15 @@ def _key_occurrences(tweets: DataFrame, stop, weight: str, time_col: str,
                      kinds: Sequence[str]) -> DataFrame:
     if weight not in ("hashtag", "tweet"):
         raise ValueError(f"unknown weight {weight!r}")
-    tags = T.hashtags(F.col("text"))
-    w = F.size(tags) if weight == "hashtag" else F.lit(1)
+    # Tags and the weight are computed once per tweet in their own columns,
+    # so the lambdas below read them instead of re-running the regex.
+    base = tweets.select(time_col, "text", "place",
+                         T.hashtags(F.col("text")).alias("_tags"))
+    base = base.withColumn("_w", F.size("_tags") if weight == "hashtag" else F.lit(1))
+    w = F.col("_w")
     parts = []
     if "hashtags" in kinds:
-        parts.append(F.transform(tags, lambda t: _pair("hashtags", t, 1)))
+        parts.append(F.transform("_tags", lambda t: _pair("hashtags", t, 1)))
     singles = []
     if "tweets" in kinds:
         singles.append(_pair("tweets", F.lower(F.col("text")), w))
@@ -89,7 +93,7 @@ def _key_occurrences(tweets: DataFrame, stop, weight: str, time_col: str,
         parts.append(F.transform(keywords_of(F.col("text"), stop),
                                  lambda k: _pair("keywords", k, w)))
     pairs = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return tweets.select(F.col(time_col), F.inline(pairs)).where(F.col("w") > 0)
+    return base.select(F.col(time_col), F.inline(pairs)).where(F.col("w") > 0)
 
 
 def pane_end(ts: Column, pane_seconds: int = HOUR) -> Column:
