@@ -17,7 +17,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -38,8 +37,6 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session clock to UTC; all year, day and hour buckets are UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) != "dynamic":
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def shared_dir(spark: SparkSession) -> str:
