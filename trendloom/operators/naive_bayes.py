@@ -34,10 +34,10 @@ def split_by_order(docs: DataFrame, category: str, order: list[Column],
     category holding most of the rows is still spread over many tasks.
     """
     a, b = train_fraction
+    categories_of(docs, category)  # proves the per-category table below is small
     ranked = rank_within_groups(docs, [category], order, "_pos")
     sizes = docs.groupBy(category).agg(F.count(F.lit(1)).alias("_m"))
     cut = F.floor(F.col("_m") * a / b)
-    # sizes has one row per category, a bounded handful.
     return (ranked.join(F.broadcast(sizes), category)
             .withColumn("split", F.when(F.col("_pos") <= cut, F.lit("train"))
                         .otherwise(F.lit("test")))

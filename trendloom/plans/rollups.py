@@ -239,7 +239,10 @@ def peak_hours_of(hours: DataFrame, sentiment: DataFrame, n: int = 10) -> DataFr
     volume = (hours.where(F.col("kind") == "tweets").groupBy("hour")
               .agg(F.sum("n").cast("bigint").alias("tweets")))
     top = top_k(volume, [F.desc("tweets"), F.asc("hour")], n)
-    with_sent = top.join(F.broadcast(sentiment.select("hour", "sentiment")), "hour", "left")
+    # Only the chosen hours' sentiment is needed: the top-n hours (n rows) are
+    # broadcast to pick those rows out before the left join.
+    picked = sentiment.select("hour", "sentiment").join(F.broadcast(top.select("hour")), "hour")
+    with_sent = top.join(picked, "hour", "left")
     return (_with_lists(with_sent, hours)
             .select(F.col("rank").cast("int"), "hour", hour_label("hour").alias("label"),
                     "tweets", F.coalesce("sentiment", F.lit(0.0)).alias("sentiment"),
