@@ -15,6 +15,7 @@ def docs(spark, rows):
     return df.withColumn("words", T.classifier_words("text"))
 
 
+# A made-up four-document training corpus.
 TRAIN = [("p1", "pos", "good fun"), ("p2", "pos", "good"),
          ("n1", "neg", "bad"), ("n2", "neg", "bad fun")]
 

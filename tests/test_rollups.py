@@ -79,6 +79,7 @@ def test_rank_within_groups_matches_row_number(spark):
     assert sorted(got.select(*pick).collect()) == sorted(want.select(*pick).collect())
 
 
+# Made-up snapshot lines, including the malformed kinds the parser must quarantine.
 SNAPS = [
     ("trends/keywords/k-1460649600000/part-00000", "rally\t3"),
     ("trends/keywords/k-1460649600000/part-00001", "rally\t2 "),

@@ -1,6 +1,7 @@
 """Run one job by name: python -m trendloom JOB DATA_DIR [--out PATH] [--format parquet|csv|show].
 
-The job's result is written to PATH (Parquet by default) or shown. The
+The job's result is written to PATH, which must not exist yet (Parquet by
+default), or shown. The
 session comes from the environment (spark-submit settings or a local
 master), with the package defaults applied.
 """
@@ -42,9 +43,9 @@ def main(argv=None) -> None:
     if args.format == "show" or not args.out:
         result.show(50, truncate=80)
     elif args.format == "csv":
-        result.write.mode("overwrite").option("header", True).csv(args.out)
+        result.write.mode("errorifexists").option("header", True).csv(args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.text import alnum_words
+from trendloom.session import checkpointed
 
 # Largest word table shipped inside a plan. A hundred thousand short words
 # is a few megabytes, well within what a broadcast carries.
@@ -91,7 +92,7 @@ class Lexicon:
             return df.withColumn(p_col, p).withColumn(n_col, n)
         text = F.col(text) if isinstance(text, str) else text
         # Stable row ids: the keyed rows are checkpointed before they are used twice.
-        keyed = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+        keyed = checkpointed(df.withColumn("_rid", F.monotonically_increasing_id()))
         words = keyed.select("_rid", F.explode(alnum_words(text)).alias("word"))
         hits = (words.join(self.table, "word")
                 .groupBy("_rid").agg(F.count_if(F.col("polarity") == 1).alias("_p"),

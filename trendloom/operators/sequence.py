@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.session import checkpointed
+
 
 def carry_forward(df: DataFrame, value: str, by: Sequence[str], order: str,
                   out: str | None = None, block: int = 100_000) -> DataFrame:
@@ -59,7 +61,7 @@ def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column]
     ranked_src = df.orderBy(*cols, *order).withColumn("_pid", F.spark_partition_id())
     ranked_src = ranked_src.withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    stable = ranked_src.checkpoint(eager=True)
+    stable = checkpointed(ranked_src)
     per_part = stable.groupBy(*by, "_pid").agg(F.min("_idx").alias("_first"),
                                                 F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,17 +22,19 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def export_csv(df: DataFrame, path: str, schema: StructType, order=None) -> DataFrame:
+def export_csv(df: DataFrame, path: str, schema: StructType, order=None,
+               mode: str = "errorifexists") -> DataFrame:
     """Write a report as CSV with a header and hand back the written file.
 
     Text is quoted and escaped so commas, quotes and line breaks survive,
-    and white space is kept as it is.
+    and white space is kept as it is. An existing folder at ``path`` is an
+    error unless the caller passes another ``mode``.
     """
     if order is not None:
         df = df.orderBy(*order)
     opts = dict(header=True, quoteAll=True, escape='"', multiLine=True,
                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    df.write.mode("overwrite").options(**opts).csv(path)
+    df.write.mode(mode).options(**opts).csv(path)
     return df.sparkSession.read.schema(schema).options(**opts).csv(path)
 
 

@@ -262,7 +262,7 @@ SUBSET_SCHEMA = StructType([StructField("post_id", LongType()),
                             StructField("year", IntegerType())])
 
 
-def write_politics_subset(posts: DataFrame, path: str) -> DataFrame:
+def write_politics_subset(posts: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the politics rows partitioned by year, with a numeric time.
 
     created_utc is stored as a bigint, so range filters on it push down to
@@ -272,7 +272,7 @@ def write_politics_subset(posts: DataFrame, path: str) -> DataFrame:
               .select("post_id", "author", "body",
                       epoch_seconds("created_utc").alias("created_utc"))
               .withColumn("year", F.year(F.timestamp_seconds("created_utc"))))
-    subset.write.mode("overwrite").partitionBy("year").parquet(path)
+    subset.write.mode(mode).partitionBy("year").parquet(path)
     return posts.sparkSession.read.schema(SUBSET_SCHEMA).parquet(path)
 
 
@@ -527,16 +527,19 @@ def clean_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_clean_posts(raw: DataFrame, out: str) -> DataFrame:
     """Write clean posts partitioned by year and month; a rerun replaces them.
 
-    Dynamic partition overwrite replaces exactly the months present in the
-    run, so re-ingesting a month gives the same table. Quarantined rows are
-    written beside it under ``_quarantine``.
+    ``out`` is the job's own table folder. Dynamic partition overwrite
+    replaces exactly the months present in the run, so re-ingesting a month
+    gives the same table and leaves other months alone. Quarantined rows are
+    written beside it under ``_quarantine``, partitioned by dump file, so a
+    rerun replaces the quarantine of the files it re-reads.
     """
     spark = raw.sparkSession
     clean, quarantine = clean_posts(raw)
     (clean.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(f"{out}/posts"))
-    quarantine.write.mode("overwrite").parquet(f"{out}/_quarantine")
+    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(f"{out}/_quarantine"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/posts")
 
 
@@ -583,5 +586,6 @@ def ingest_json_dumps(spark: SparkSession, paths, out: str, mode: str = "QUARANT
     raw, malformed = read_dumps(spark, paths, mode)
     clean = write_clean_posts(raw, out)
     if malformed is not None:
-        malformed.write.mode("overwrite").parquet(f"{out}/_malformed")
+        (malformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").parquet(f"{out}/_malformed"))
     return clean

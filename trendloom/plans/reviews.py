@@ -90,8 +90,8 @@ def train_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the review classifier, saving the model and the split it used."""
     docs, model, _ = _review_parts(spark, data_dir)
     out = job_dir(spark, "train_review_classifier")
-    docs.select("file_id", "category", "split").write.mode("overwrite").parquet(f"{out}/split")
-    model.write.mode("overwrite").parquet(f"{out}/model")
+    docs.select("file_id", "category", "split").write.mode("errorifexists").parquet(f"{out}/split")
+    model.write.mode("errorifexists").parquet(f"{out}/model")
     return spark.read.parquet(f"{out}/model").select("category", "word", "docs", "log_prob")
 
 
@@ -209,7 +209,7 @@ def clean_labels(labeled: DataFrame) -> DataFrame:
 
 def clean_labeled_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Read a labelled CSV export (quoted text may span lines) and write the clean rows."""
-    clean_labels(read_labeled_csv(spark, path)).write.mode("overwrite").parquet(out)
+    clean_labels(read_labeled_csv(spark, path)).write.mode("errorifexists").parquet(out)
     return spark.read.schema(LABELED_SCHEMA).parquet(out)
 
 
@@ -217,7 +217,7 @@ def labeled_posts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled texts without unlabelled rows, written as a table."""
     (labeled,) = tables(spark, data_dir, "labeled_posts")
     out = job_dir(spark, "labeled_posts_clean") + "/clean"
-    clean_labels(labeled).write.mode("overwrite").parquet(out)
+    clean_labels(labeled).write.mode("errorifexists").parquet(out)
     return spark.read.schema(LABELED_SCHEMA).parquet(out)
 
 

@@ -30,7 +30,7 @@ def parse_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed snapshot rows; lines without an integer count are quarantined."""
     (lines,) = tables(spark, data_dir, "snapshot_lines")
     valid, quarantine = split_snapshot_lines(lines)
-    quarantine.write.mode("overwrite").parquet(job_dir(spark, "parse_snapshots") + "/quarantine")
+    quarantine.write.mode("errorifexists").parquet(job_dir(spark, "parse_snapshots") + "/quarantine")
     return valid
 
 
@@ -378,7 +378,7 @@ def rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         counts = []
         for name, df in reports.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            df.write.mode("errorifexists").parquet(f"{out}/{name}")
             counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     finally:
         for df in (valid, hours, log, sentiment):

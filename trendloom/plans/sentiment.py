@@ -119,8 +119,8 @@ def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = timeline(posts, Lexicon.from_table(words))
     out = job_dir(spark, "sentiment_timeline")
     ordered = scored.orderBy("ts", "post_id")
-    ordered.select("ts", "body", "score").write.mode("overwrite").parquet(f"{out}/with_body")
-    ordered.select("ts", "score").write.mode("overwrite").parquet(f"{out}/scores")
+    ordered.select("ts", "body", "score").write.mode("errorifexists").parquet(f"{out}/with_body")
+    ordered.select("ts", "score").write.mode("errorifexists").parquet(f"{out}/scores")
     return scored
 
 

@@ -15,9 +15,9 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LABELED_POSTS).options(**CSV_OPTIONS).csv(path)
 
 
-def write_labeled_csv(df: DataFrame, path: str) -> None:
+def write_labeled_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write (label, text) as CSV that ``read_labeled_csv`` reads back unchanged."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll=True,
+    (df.write.mode(mode).options(**CSV_OPTIONS, quoteAll=True,
                                          ignoreLeadingWhiteSpace=False,
                                          ignoreTrailingWhiteSpace=False).csv(path))
 
