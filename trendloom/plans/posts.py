@@ -589,3 +589,51 @@ def ingest_json_dumps(spark: SparkSession, paths, out: str, mode: str = "QUARANT
         (malformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(f"{out}/_malformed"))
     return clean
+
+
+def monthly_volume(posts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Politics posts naming each candidate per UTC month, zero-filled.
+
+    The months run from the first to the last month holding a timed politics
+    row. The span is two dates read from a one-row aggregate; the grid of
+    candidates and months is built by exploding a month sequence.
+    """
+    timed = (with_post_time(posts.where(in_community("politics")).select("body", "created_utc"))
+             .where(F.col("ts").isNotNull()).withColumn("month", utc_month("ts")))
+    span = timed.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+    names = candidate_names(candidates)
+    counts = (tag_mentions(timed.select("body", "month"), names)
+              .groupBy("candidate", "month").agg(F.count(F.lit(1)).alias("posts")))
+    if span is None or span["lo"] is None:
+        return counts.select("candidate", "month", F.col("posts").cast("bigint"))
+    months = F.sequence(F.lit(span["lo"]), F.lit(span["hi"]), F.expr("INTERVAL 1 MONTH"))
+    grid = (candidates.select(F.col("full_name").alias("candidate"))
+            .where(F.col("candidate").isNotNull()).distinct()
+            .select("candidate", F.explode(months).alias("month")))
+    return fill_grid(counts, grid, ["candidate", "month"], ["posts"])
+
+
+def candidate_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly politics volume per candidate, for finer trend charts than years."""
+    posts, candidates = tables(spark, data_dir, "posts", "candidates")
+    return monthly_volume(posts, candidates)
+
+
+CANDIDATE_MONTHLY_VOLUME_SQL = f"""
+WITH timed AS (
+  SELECT body, CAST(date_trunc('month', {_TS}) AS DATE) AS month
+  FROM posts WHERE subreddit = 'politics' AND ({_SECS}) IS NOT NULL
+), months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM timed
+), grid AS (
+  SELECT c.full_name AS candidate, m.month
+  FROM (SELECT DISTINCT full_name FROM candidates) c, months m
+), hits AS (
+  SELECT c.full_name AS candidate, t.month FROM timed t
+  JOIN (SELECT DISTINCT full_name FROM candidates) c ON strpos(t.body, c.full_name) > 0
+)
+SELECT g.candidate, g.month, CAST(count(h.candidate) AS BIGINT) AS posts
+FROM grid g LEFT JOIN hits h ON h.candidate = g.candidate AND h.month = g.month
+GROUP BY g.candidate, g.month
+"""
