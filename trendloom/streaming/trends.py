@@ -147,13 +147,14 @@ class TrendWriter(PaneWriter):
         # line breaks inside keys become spaces so each key stays on one line.
         # A range partitioning on the sort key spreads a huge window over many
         # ordered part files, and the snapshot folders over many tasks. Its
-        # partition count is explicit (about 64 folders per task), so adaptive
-        # execution does not merge it back into one task writing every folder.
+        # partition count is explicit (about 32 folders per task; file creation
+        # per folder, not data, is the cost), so adaptive execution does not
+        # merge it back into one task writing every folder.
         line_key = sanitize(F.col("key"), "line")
         snap = counts.select("kind", "day", F.unix_millis("window_end").alias("window_ms"), "n",
                              F.concat_ws("\t", line_key, F.col("n").cast("string")).alias("value"))
         order = [F.col("kind"), F.col("day"), F.col("window_ms"), F.desc("n"), F.col("value")]
-        tasks = max(1, min(folders // 64, 2 * counts.sparkSession.sparkContext.defaultParallelism))
+        tasks = max(1, min(folders // 32, 8 * counts.sparkSession.sparkContext.defaultParallelism))
         (snap.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
          .select("kind", "day", "window_ms", "value").write.mode("overwrite").options(**dyn)
          .partitionBy("kind", "day", "window_ms").text(f"{self.root}/snapshots"))
