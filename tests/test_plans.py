@@ -1,5 +1,7 @@
 """Physical plans: one scan, pushed filters, pruned columns, no Python in the hot path."""
 
+import pytest
+
 from trendloom.plans import keywords, posts, rollups, sentiment, tweets
 
 
@@ -40,3 +42,14 @@ def test_top_k_per_group_limits_before_shuffle(spark, sf_small):
 def test_global_top_k_uses_take_ordered(spark, sf_small):
     plan = plan_of(posts.top_communities(spark, sf_small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_command_line_runner_writes_new_folder(spark, sf_small, scratch_dir):
+    from trendloom.__main__ import jobs, main
+    assert "candidate_yearly_volume" in jobs() and "trend_stream" in jobs()
+    out = f"{scratch_dir}/top"
+    main(["top_communities", sf_small, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["rank", "subreddit", "posts"] and written.count() > 0
+    with pytest.raises(Exception):
+        main(["top_communities", sf_small, "--out", out])
