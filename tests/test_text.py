@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trendloom.functions import text as T
@@ -112,3 +114,16 @@ def test_sanitize(spark):
     assert one(spark, T.sanitize("t", "line"), "a\nb\r\nc") == "a b  c"
     assert one(spark, T.sanitize("t", "classifier"), "a-b:c.d") == "a b:c.d"
     assert one(spark, F.size(T.sentences_simple("t")), "a. b! c") == 3
+
+
+_PIECES = list("abnNtTsSdmlrve'’-./_ 0123456789!?,éЖ\t\n") + [
+    "n't", "N'T", "'s", "'re", "'LL", "U.S.", "e-mail"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_PIECES), max_size=25).map("".join),
+                min_size=1, max_size=30))
+def test_tokens_match_brute_force_on_random_text(spark, texts):
+    rows = (spark.createDataFrame([(t,) for t in texts], "t string")
+            .select("t", T.tokens("t").alias("toks")).collect())
+    assert all(r.toks == py_tokens(r.t) for r in rows)
