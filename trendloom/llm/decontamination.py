@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.common import text_slices, texts_as_bytes
+from trendloom.llm.common import map_arrow, text_slices, texts_as_bytes
 
 #: Benchmark text, in characters, that is sent to the executors at once.
 BLOCK_CHARS = 50_000_000
@@ -202,7 +202,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: st
                     [key, "n_words", "spans", "items"])
 
         kind = docs.schema[key].dataType.simpleString()
-        return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, n_words long, spans array<array<long>>, items array<string>")
+        return map_arrow(docs.select(key, "text"), run, f"`{key}` {kind}, n_words long, spans array<array<long>>, items array<string>")
 
     return reduce(DataFrame.union, map(searched, _blocks(benchmark, size)))
 
@@ -227,7 +227,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Da
                     batch = batch.set_column(batch.schema.get_field_index("text"), "text", column)
                 yield batch
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = map_arrow(docs, run, docs.schema)
     return docs
 
 

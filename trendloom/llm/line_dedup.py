@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.common import text_slices, texts_as_bytes
+from trendloom.llm.common import map_arrow, text_slices, texts_as_bytes
 from trendloom.session import checkpointed
 
 FINGERPRINT = ("id {kind}, text_hash long, unit long, first int, last int, words int, "
@@ -107,8 +107,8 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", noise: int = 25, guarant
             own = batch.take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), *made.columns], ["id", "text_hash", *schema.names])
 
-    prints = checkpointed(docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-                          .mapInArrow(run, FINGERPRINT.format(kind=kind)))
+    prints = checkpointed(map_arrow(docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text"),
+                                    run, FINGERPRINT.format(kind=kind)))
     place = F.struct("id", "first")
     earliest = prints.groupBy("unit").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
     # From here on only fingerprints that occur twice or more.

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.common import hash_words, mix, text_slices, texts_as_bytes, window_hashes
+from trendloom.llm.common import hash_words, map_arrow, mix, text_slices, texts_as_bytes, window_hashes
 from trendloom.session import checkpointed
 
 #: Signature length, and the part of it that is cut into bands. At a similarity of 0.85 a
@@ -79,8 +79,9 @@ def _sketches(docs: DataFrame, key: str, size: int) -> DataFrame:
                  pa.array(signatures, pa.binary())], ["id", "text_hash", "n_shingles", "node", "signature"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, f"id {kind}, text_hash long, n_shingles long, node long, signature binary")
+    return map_arrow(
+        docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text"), run,
+        f"id {kind}, text_hash long, n_shingles long, node long, signature binary")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, size: int) -> DataFrame:
@@ -92,8 +93,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, size: int) -> DataF
                 ["node", "shingles"])
 
     texts = docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    return (texts.join(wanted.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")) & (texts.text_hash == wanted.text_hash))
-            .select("node", "text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
+    chosen = (texts.join(wanted.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")) & (texts.text_hash == wanted.text_hash))
+              .select("node", "text"))
+    return map_arrow(chosen, run, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -106,9 +108,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                     zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-            .select("a", "b", "one", "other").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "one", "other"))
+    return map_arrow(both, run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -221,13 +224,13 @@ def _crossing_links(members: DataFrame, threshold: float) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     crossing = members.groupBy("bucket", "band").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return (members.join(crossing.select("bucket", "band", blocks.alias("blocks")), ["bucket", "band"])
+    dealt = (members.join(crossing.select("bucket", "band", blocks.alias("blocks")), ["bucket", "band"])
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("bucket", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                     "node", "component", "own", "signature", "shingles")
-            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "band", "i", "j")
-            .mapInArrow(run, "a long, b long"))
+            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "band", "i", "j"))
+    return map_arrow(dealt, run, "a long, b long")
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.85, size: int = 5, key: str = "doc_id") -> DataFrame:

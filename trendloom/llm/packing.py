@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.common import text_slices
+from trendloom.llm.common import map_arrow, text_slices
 from trendloom.session import checkpointed
 
 #: Pieces on one island, on average.
@@ -38,7 +38,7 @@ class WordEncoder:
     those of its words in a row.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_i
                                              [key, "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_arrow(docs.select(key, "text"), run, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 class Bins:

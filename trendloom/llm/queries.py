@@ -10,7 +10,10 @@ from trendloom.llm.decontamination import find_passages
 from trendloom.llm.line_dedup import line_report
 from trendloom.llm.near_dedup import near_copies
 from trendloom.llm.packing import default_tokenizer, pack, token_pieces
+from trendloom.llm.quality_model import judge_language
 from trendloom.llm.quality_rules import judge_quality
+from trendloom.llm.secrets import learn_field, scan_secrets
+from trendloom.llm.substring_dedup import remove_repeats
 from trendloom.llm.url_filter import filter_urls
 from trendloom.sources.tables import read_table
 
@@ -80,3 +83,30 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document, and the one of each group that stays."""
     return near_copies(read_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def language_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like the trusted ones in their language."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return judge_language(read_table(spark, data_dir, "documents"), trusted)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the 35-word runs that occur elsewhere."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return scan_secrets(docs, learn_field(docs)).select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "field")), 256).alias("base_sha256"), joined("spans").alias("spans"))

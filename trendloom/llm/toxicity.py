@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.common import text_slices
+from trendloom.llm.common import map_arrow, text_slices
 
 #: Closed word lists in English, German, French and Spanish.
 THREATS = "kill hurt destroy beat burn shoot töten umbringen schlagen tuer frapper détruire matar golpear destruir"
@@ -192,7 +192,7 @@ def learn_grammar(labelled: DataFrame, rounds: int = 25) -> Grammar:
                 rows = [scorer.roles(t).tolist() for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "x": pa.array(rows, pa.list_(pa.float64()))})
 
-        rows = chosen.mapInArrow(features, "toxic int, x array<double>").groupBy("x").agg(
+        rows = map_arrow(chosen, features, "toxic int, x array<double>").groupBy("x").agg(
             F.count("*").alias("n"), F.sum("toxic").alias("t")).collect()
         x = np.array([r["x"] for r in rows])
         weights, bias = _fit(x, np.array([r["n"] for r in rows], float), np.array([r["t"] for r in rows], float), rounds)
@@ -232,7 +232,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, key: str = "doc_id") -> Da
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(scores)], [key, "score"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(run, f"`{key}` {kind}, score double")
+    return map_arrow(docs.select(key, "text"), run, f"`{key}` {kind}, score double")
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) -> DataFrame:
@@ -243,4 +243,4 @@ def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) -> Dat
             scores = _probabilities(scorer, grammar, batch.column("text").to_pylist())
             yield batch.filter(pa.array(scores < threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_arrow(docs, run, docs.schema)

@@ -22,6 +22,8 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.llm.common import map_arrow
+
 #: Rules that one array may hold; every executor keeps one copy of it on disk.
 MOST_RULES = 5_000_000
 
@@ -131,4 +133,4 @@ def filter_urls(spark: SparkSession, pages: DataFrame, rules: Iterable[tuple[str
                 [key, "host", "path", "rule", "verdict"])
 
     kind = pages.schema[key].dataType.simpleString()
-    return pages.select(key, url).mapInArrow(run, f"`{key}` {kind}, host string, path string, rule string, verdict string")
+    return map_arrow(pages.select(key, url), run, f"`{key}` {kind}, host string, path string, rule string, verdict string")
