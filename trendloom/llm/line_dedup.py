@@ -104,7 +104,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", noise: int = 25, guarant
                     rows.append({"unit": unit, "first": first, "last": last, "words": words, "steps": [
                         dict(zip(("key", "first", "last", "words"), s, strict=True)) for s in steps]})
             made = pa.RecordBatch.from_pylist(rows, schema=schema)
-            own = batch.take(pa.array(owners, pa.int64()))
+            own = batch.select(["id", "text_hash"]).take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), *made.columns], ["id", "text_hash", *schema.names])
 
     prints = checkpointed(map_arrow(docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text"),

@@ -120,7 +120,7 @@ def _all_passages(texts: DataFrame, window: int) -> DataFrame:
                 rows.append(np.full(len(first), i))
                 for column, part in zip(columns, (anchors, np.array(whole, np.uint64), first, n), strict=True):
                     column.append(part)
-            own = batch.take(pa.array(np.concatenate(rows)))
+            own = batch.select(["id", "text_hash"]).take(pa.array(np.concatenate(rows)))
             anchors, whole, first, n = map(np.concatenate, columns)
             yield pa.RecordBatch.from_arrays(
                 [own.column(0), own.column(1), pa.array(anchors.view(np.int64)), pa.array(whole.view(np.int64)),
