@@ -112,7 +112,7 @@ def judge_language(docs: DataFrame, trusted: DataFrame, low: float = 0.002, high
     without trusted texts uses those of all languages. Empty and null texts are not kept.
     A missing language counts as one of its own.
     """
-    model = train(docs.select(key, "text").join(trusted.select(key).distinct(), key, "left_semi"))
+    model = train(docs.select(key, "text").join(trusted.select(key).distinct().hint("merge"), key, "left_semi"))
     scored = perplexities(docs.select(F.col(key).alias("id"), "lang", "text"), model)
     scored = checkpointed(scored.join(trusted.select(F.col(key).alias("id"), F.lit(True).alias("trusted")).distinct(), "id", "left"))
     limits = F.percentile_approx("perplexity", F.array(F.lit(low), F.lit(high)), 100_000)
