@@ -60,16 +60,3 @@ def test_large_lexicon_scores_by_join(spark, sf_small):
         a = getattr(small, method)(posts, "body")
         b = getattr(large, method)(posts, "body")
         assert sorted(a.collect()) == sorted(b.collect()), method
-
-
-def test_long_name_lists_use_an_automaton(spark, sf_small):
-    from trendloom.operators.mentions import tag_mentions
-    posts = spark.read.parquet(f"{sf_small}/posts.parquet").select("post_id", "body")
-    names = [r.full_name for r in spark.read.parquet(f"{sf_small}/candidates.parquet").collect()]
-    # Made-up extra names, including one that occurs inside longer words.
-    names += ["vale", "Holt", "zzz never here"]
-    for ignore_case in (False, True):
-        inline = tag_mentions(posts, names, ignore_case=ignore_case)
-        scanned = tag_mentions(posts, names, ignore_case=ignore_case, inline_limit=2)
-        assert "MapInPandas" in scanned._jdf.queryExecution().executedPlan().toString()
-        assert sorted(inline.collect()) == sorted(scanned.collect())

@@ -50,7 +50,7 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, words: DataFrame, limit: int = MAX_WORDS) -> "Lexicon":
-        pairs = words.select("word", "polarity").where(F.col("word").isNotNull())
+        pairs = words.select("word", "polarity").where(F.col("word").isNotNull()).distinct()
         rows = pairs.limit(limit + 1).collect()
         if len(rows) > limit:
             return cls([], [], table=pairs)
@@ -104,8 +104,6 @@ class Lexicon:
 
     def add_score(self, df: DataFrame, text, out: str = "score") -> DataFrame:
         """Add ``out``, the lexicon score of ``text``."""
-        if self.small:
-            return df.withColumn(out, self.score(text))
         counted = self.add_counts(df, text, "_sp", "_sn")
         return counted.withColumn(out, score_from_counts(F.col("_sp"), F.col("_sn"))).drop(
             "_sp", "_sn")

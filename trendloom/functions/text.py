@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space as str.split() sees it: ASCII space, tab and line breaks, the
+# information separators, NEL, and the Unicode space separators.
+_SPACE_CLASS = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Tokens in the style of the Penn Treebank tokenizer: a word-final n't, an
 # English clitic ending a word, a run of letters and digits of any script
 # joined by single '-', '.' or '/', or else one non-space character.
-TOKEN_PATTERN = r"(?i)n't\b|'(?:s|re|ve|ll|d|m)\b|[\p{L}\p{N}]+(?:[-./][\p{L}\p{N}]+)*|\S"
+TOKEN_PATTERN = (r"(?i)n't\b|'(?:s|re|ve|ll|d|m)\b|[\p{L}\p{N}]+(?:[-./][\p{L}\p{N}]+)*"
+                 rf"|[^{_SPACE_CLASS}]")
 # A word-final n't is split off its word before tokenizing ("Don't" -> "Do n't").
 NT_SPLIT = r"(?i)(n't)\b"
 
-# White space as str.split() sees it: ASCII space, tab and line breaks, the
-# information separators, NEL, and the Unicode space separators.
-_SPACE_CLASS = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITESPACE = f"[{_SPACE_CLASS}]"
 NON_SPACE_RUN = f"[^{_SPACE_CLASS}]+"
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # created_utc counts as a time only when it is ASCII digits from start to end
 # (\z rather than $, which would also accept a trailing newline).
 _DIGITS = r"^[0-9]+\z"
+# The last second of the year 9999.
+LAST_SECOND = 253_402_300_799
 
 
 def _col(c) -> Column:
@@ -15,9 +17,13 @@ def _col(c) -> Column:
 
 
 def epoch_seconds(raw) -> Column:
-    """created_utc as a bigint when it is only ASCII digits, else null."""
+    """created_utc as a bigint when it is only ASCII digits, else null.
+
+    Numbers beyond the year 9999 are no times either; they would overflow a timestamp.
+    """
     raw = _col(raw)
-    return F.when(raw.rlike(_DIGITS), raw.try_cast("bigint"))
+    seconds = raw.try_cast("bigint")
+    return F.when(raw.rlike(_DIGITS) & (seconds <= LAST_SECOND), seconds)
 
 
 def post_time(raw) -> Column:

@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from trendloom.functions.lexicon import bounded_rows
 from trendloom.functions.time import epoch_seconds
 
-# Candidate tables are dimensions of a few rows. Up to INLINE_NAMES names are
-# tested with one generated `contains` each; longer lists (up to MAX_NAMES,
-# a few tens of megabytes) are matched with an Aho-Corasick automaton built
-# once per task.
-INLINE_NAMES = 1_000
-MAX_NAMES = 2_000_000
-
 
 def in_community(name: str = "politics", match: str = "exact", ignore_case: bool = False,
                  col: str = "subreddit") -> Column:
@@ -43,8 +34,7 @@ def in_period(ts_col: str, start, end, strict_bounds: bool = False) -> Column:
 
 def candidate_names(candidates: DataFrame, col: str = "full_name") -> list[str]:
     """Names of the tracked candidates, after a check that the table is small."""
-    rows = bounded_rows(candidates.select(col).where(F.col(col).isNotNull()).distinct(),
-                        MAX_NAMES)
+    rows = bounded_rows(candidates.select(col).where(F.col(col).isNotNull()).distinct())
     return sorted(r[0] for r in rows)
 
 
@@ -64,54 +54,12 @@ def mentioned(text: Column, names: Sequence[str], ignore_case: bool = False) ->
 
 
 def tag_mentions(df: DataFrame, names: Sequence[str], text_col: str = "body",
-                 out_col: str = "candidate", ignore_case: bool = False,
-                 inline_limit: int = INLINE_NAMES) -> DataFrame:
-    """One row per input row and name it mentions; rows naming none vanish.
-
-    Short name lists stay JVM expressions; longer ones go to
-    ``tag_mentions_automaton``.
-    """
-    if len(names) > inline_limit:
-        return tag_mentions_automaton(df, names, text_col, out_col, ignore_case)
+                 out_col: str = "candidate", ignore_case: bool = False) -> DataFrame:
+    """One row per input row and name it mentions; rows naming none vanish."""
     return (df.withColumn(out_col, F.explode(mentioned(F.col(text_col), names, ignore_case)))
             .where(F.col(out_col).isNotNull()))
 
 
-def tag_mentions_automaton(df: DataFrame, names: Sequence[str], text_col: str = "body",
-                           out_col: str = "candidate", ignore_case: bool = False) -> DataFrame:
-    """``tag_mentions`` for long name lists: an Aho-Corasick scan per text.
-
-    The names travel once per executor as a broadcast variable; each task
-    builds the automaton once and scans every text in one pass, whatever
-    the number of names. Matches are substrings, as in the inline path.
-    """
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(sorted(set(n for n in names if n)))
-    schema = StructType(df.schema.fields + [StructField(out_col, StringType())])
-    position = df.columns.index(text_col)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-        automaton = ahocorasick.Automaton()
-        for name in shared.value:
-            automaton.add_word(name.lower() if ignore_case else name, name)
-        automaton.make_automaton()
-        for batch in batches:
-            rows, found = [], []
-            for i, text in enumerate(batch.iloc[:, position]):
-                if text is None or not isinstance(text, str):
-                    continue
-                hay = text.lower() if ignore_case else text
-                for name in sorted({hit for _, hit in automaton.iter(hay)}):
-                    rows.append(i)
-                    found.append(name)
-            out = batch.iloc[rows].copy()
-            out[out_col] = found
-            yield out
-
-    return df.mapInPandas(scan, schema)
-
-
 def with_post_time(df: DataFrame, raw: str = "created_utc") -> DataFrame:
     """Add created (bigint epoch seconds or null) and ts (UTC timestamp or null)."""
     secs = epoch_seconds(raw)

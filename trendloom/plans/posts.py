@@ -16,8 +16,9 @@ from trendloom.operators.mentions import (
 )
 from trendloom.operators.ranking import top_k
 from trendloom.plans.common import LEAD_PHRASE, LEAD_TERMS, YEARS, export_csv, job_dir, tables
-from trendloom.session import use_utc
+from trendloom.session import checkpointed, use_utc
 from trendloom.sources.dumps import file_month, read_dumps
+from trendloom.streaming.sources import ensure_table
 
 # DuckDB helper: a post's time in epoch seconds, null unless created_utc is
 # ASCII digits only.
@@ -506,16 +507,18 @@ def clean_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw dump rows into (clean, quarantine).
 
     Clean rows have a typed time and one row per post_id; rows without a
-    valid time go to quarantine with their file and raw value. The
-    de-duplication is a hash aggregate, so a post_id repeated many times is
-    collapsed map-side before the shuffle.
+    valid time go to quarantine with their file and raw value. Of a repeated
+    post the copy in the earliest file stays, then the one with the earliest
+    time, so a rerun keeps the same one. Copies collapse before the shuffle.
     """
     secs = epoch_seconds("created_utc")
     typed = raw.withColumn("_secs", secs)
     quarantine = (typed.where(F.col("_secs").isNull())
                   .select("source_file", "post_id", F.col("created_utc").alias("raw_created_utc")))
     clean = (typed.where(F.col("_secs").isNotNull())
-             .dropDuplicates(["post_id"])
+             .groupBy("post_id").agg(F.min_by(F.struct("subreddit", "author", "body", "source_file", "_secs"), F.struct(
+                 "source_file", "_secs", F.xxhash64("subreddit", "author", "body"))).alias("_row"))
+             .select("post_id", "_row.*")
              .select("post_id", "subreddit", "author", "body", "source_file",
                      F.col("_secs").alias("created_utc"),
                      F.timestamp_seconds("_secs").alias("created_at"))
@@ -525,22 +528,29 @@ def clean_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_clean_posts(raw: DataFrame, out: str) -> DataFrame:
-    """Write clean posts partitioned by year and month; a rerun replaces them.
+    """Add clean posts to the table below ``out``, partitioned by year, month and dump file.
 
-    ``out`` is the job's own table folder. Dynamic partition overwrite
-    replaces exactly the months present in the run, so re-ingesting a month
-    gives the same table and leaves other months alone. Quarantined rows are
+    ``out`` is the job's own table folder. A run replaces only the rows of the
+    dump files it reads, so files can be loaded together, one by one or again,
+    and late rows never push out those of the month's own file. Posts that
+    another file has already brought are left out. Quarantined rows are
     written beside it under ``_quarantine``, partitioned by dump file, so a
     rerun replaces the quarantine of the files it re-reads.
     """
     spark = raw.sparkSession
     clean, quarantine = clean_posts(raw)
-    (clean.write.mode("overwrite")
+    ensure_table(spark, f"{out}/posts", CLEAN_SCHEMA)
+    files = raw.select(F.col("source_file").alias("_file")).distinct()
+    loaded = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/posts").select("post_id", "year", "month", "source_file")
+    others = checkpointed(loaded.join(files, F.col("source_file").eqNullSafe(F.col("_file")), "left_anti")
+                          .select("post_id", "year", "month"))
+    clean = clean.join(others, ["post_id", "year", "month"], "left_anti")
+    (clean.repartition("year", "month", "source_file", F.pmod(F.xxhash64("post_id"), F.lit(16))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(f"{out}/posts"))
+     .partitionBy("year", "month", "source_file").parquet(f"{out}/posts"))
     (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(f"{out}/_quarantine"))
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/posts")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/posts").select(*CLEAN_SCHEMA.names)
 
 
 def ingest_monthly_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -370,7 +370,7 @@ def rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "hourly_sentiment": sentiment,
             "hourly_polarity": texts.groupBy(F.date_trunc("hour", "window_end").alias("hour"))
             .agg(F.sum("n").cast("bigint").alias("n"),
-                 (F.sum(F.col("n") * F.col("_pol")) / F.sum("n")).alias("polarity")),
+                 F.try_divide(F.sum(F.col("n") * F.col("_pol")), F.sum("n")).alias("polarity")),
             "peak_hours": peak_hours_of(hours, sentiment),
             "most_positive_hours": extreme_hours_of(hours, sentiment, highest=True),
             "most_negative_hours": extreme_hours_of(hours, sentiment, highest=False),

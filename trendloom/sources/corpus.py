@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,8 @@ def read_corpus(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
           .text(base, wholetext=True))
     path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"([^/]+/[^/]+)\z", 1)
+    folder = quote(re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", base))
+    rel = F.regexp_extract(path, rf"\Q{folder}\E/(.+)\z", 1)
     return df.select(rel.alias("file_id"),
                      F.regexp_extract(path, r"([^/]+)/[^/]+\z", 1).alias("category"),
                      F.col("value").alias("text"))

@@ -34,10 +34,12 @@ def split_snapshot_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     key = F.regexp_extract("line", _LAST_TAB, 1)
     count_text = F.regexp_replace(F.regexp_extract("line", _LAST_TAB, 2), _TRIM, "")
     n = F.when(has_tab & count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("bigint"))
-    ms = F.concat(F.regexp_extract("file_path", _WINDOW_MS, 1),
-                  F.regexp_extract("file_path", _WINDOW_PART, 1))
-    kind = F.concat(F.regexp_extract("file_path", _KIND, 1),
-                    F.regexp_extract("file_path", _KIND_PART, 1))
+    # The partitioned layout decides where it is there: it can lie below a folder named trends.
+    partitioned = F.col("file_path").rlike(_KIND_PART)
+    ms = F.when(partitioned, F.regexp_extract("file_path", _WINDOW_PART, 1)).otherwise(
+        F.regexp_extract("file_path", _WINDOW_MS, 1))
+    kind = F.when(partitioned, F.regexp_extract("file_path", _KIND_PART, 1)).otherwise(
+        F.regexp_extract("file_path", _KIND, 1))
     parsed = lines.select(
         "file_path", "line",
         kind.alias("kind"),

@@ -13,7 +13,7 @@ folders of those days and the day before.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,11 +124,12 @@ class TrendWriter(PaneWriter):
                 return
             # The batch's panes reach windows ending up to window_panes - 1 hours
             # later; every window of those days is recomputed from the panes of
-            # the same days and the day before.
+            # the same days and as far before as a window reaches.
             reach = timedelta(hours=self.window_panes - 1)
             first_day = bounds["lo"].date()
             last_day = (bounds["hi"] + reach).date()
-            merged = read_panes(spark, self.root, first_day - timedelta(days=1), last_day)
+            earliest = (datetime.combine(first_day, datetime.min.time()) - reach).date()
+            merged = read_panes(spark, self.root, earliest, last_day)
             counts = (W.slide_panes(merged, self.window_panes)
                       .withColumn("day", _day("window_end"))
                       .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
