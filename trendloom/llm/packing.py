@@ -34,23 +34,37 @@ ELITE = 0.995
 class WordEncoder:
     """Token ids of whole texts, as little-endian bytes, by encoding each word once.
 
-    The tokenizer never joins text across a space or line end, so the ids of a text are
-    those of its words in a row.
+    The tokenizer never joins text across a space or line end, nor letters with the marks
+    behind them, and it ignores case. So the ids of a text are those of its words in a row,
+    and "Word," shares those of "word".
     """
 
-    def __init__(self, path: str, most: int = 200_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
+        self.tokenizer, self.known, self.parts, self.most = Tokenizer.from_file(path), {}, {}, most
+
+    @staticmethod
+    def split(word: str) -> tuple[str, str]:
+        """Letters in lower case and the marks behind them, or the word as it is."""
+        core = word.rstrip(".,;:!?*#$%&|")
+        if core.isalpha() and "\u0130" not in core and "\u03a3" not in core:
+            return core.lower(), word[len(core):]
+        return word, ""
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.most:
+        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > self.most:  # cheap to fill again from the parts
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.parts) > 2 * self.most:
+            self.parts.clear()
+        new = {w: self.split(w) for w in set().union(*words) - self.known.keys()}
+        parts = list({p for pair in new.values() for p in pair} - self.parts.keys())
+        for part, made in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self.parts[part] = np.array(made.ids, "<u4").tobytes()
+        for word, (core, marks) in new.items():
+            self.known[word] = self.parts[core] + self.parts[marks]
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 1,
