@@ -5,7 +5,8 @@ takes the best-filled sequences of one parent into the other, drops the sequence
 now hold a piece twice, and best-fits the displaced pieces again. The pieces are dealt to
 islands that evolve in parallel. Then elites stay and the rest migrates: well-filled
 sequences are final, and the pieces of all others move on to fewer islands, until one
-island packs the last of them. An island stops early when no packing could be shorter.
+island packs the last of them or a round settles little. Islands never grow. An island
+stops early when no packing could be shorter.
 """
 
 from __future__ import annotations
@@ -181,11 +182,11 @@ def pack(pieces: DataFrame, length: int = 4096, island: int = ISLAND) -> DataFra
     left = checkpointed(pieces.select(*names))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in left.schema) \
         + ", sequence_id long, offset long, settled boolean"
-    done, rest, round_no = [], left.count(), 0
+    done, rest, round_no, stuck = [], left.count(), 0, False
     while rest or not done:
         islands = max(1, -(-rest // island))
 
-        last, above = islands == 1, round_no << 56
+        last, above = stuck or islands == 1, round_no << 56
 
         def settle(group: pd.DataFrame) -> pd.DataFrame:
             number = int(group["_island"].iloc[0])
@@ -201,14 +202,13 @@ def pack(pieces: DataFrame, length: int = 4096, island: int = ISLAND) -> DataFra
                     settled[items] = False
             return group.drop(columns="_island").assign(sequence_id=sequence, offset=offset, settled=settled)
 
-        # The hash changes with the round, so migrants meet others.
-        dealt = left.withColumn("_island", F.pmod(F.xxhash64(F.lit(round_no), *names), F.lit(islands)))
+        # Numbers, not values, deal the rows, so equal rows spread too; migrants meet others each round.
+        dealt = left.withColumn("_island", F.pmod(F.xxhash64(F.lit(round_no), F.monotonically_increasing_id()), F.lit(islands)))
         placed = checkpointed(dealt.groupBy("_island").applyInPandas(settle, schema))
         done.append(placed.where("settled").drop("settled"))
         left = placed.where("not settled").select(*names)
-        before, rest = rest, 0 if islands == 1 else left.count()
-        if rest > 0.9 * before:  # nothing fits together: larger islands see more choice
-            island *= 2
+        before, rest = rest, 0 if last else left.count()
+        stuck = rest > 0.9 * before  # hardly anything fills a sequence: other company won't help
         round_no += 1
     return reduce(DataFrame.union, done)
 
