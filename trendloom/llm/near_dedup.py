@@ -169,12 +169,13 @@ class Groups:
         self.labels[self.labels == self.labels[j]] = self.labels[i]
 
 
-def _crossing_links(members: DataFrame, threshold: float) -> DataFrame:
+def _crossing_links(members: DataFrame, marks: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) that join the components which still meet in a bucket.
 
-    ``members`` has ``bucket``, ``band``, ``node``, ``component``, ``signature`` and
-    ``shingles``. A bucket of more than ``BLOCK`` members is dealt to a task for every two of
-    its blocks. Pairs that links found before already join are not compared.
+    ``members`` has ``bucket``, ``band``, ``node`` and ``component``; ``marks`` the signature
+    of every node and ``sets`` its shingles, which only members of the buckets to search get.
+    A bucket of more than ``BLOCK`` members is dealt to a task for every two of its blocks.
+    Pairs that links found before already join are not compared.
     """
     steps, percent = least_matches(threshold), round(100 * threshold)
 
@@ -228,7 +229,8 @@ def _crossing_links(members: DataFrame, threshold: float) -> DataFrame:
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("bucket", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                    "node", "component", "own", "signature", "shingles")
+                    "node", "component", "own")
+            .join(marks, "node").join(sets, "node")
             .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "band", "i", "j"))
     return map_arrow(dealt, run, "a long, b long")
 
@@ -255,8 +257,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.85, size: int = 5, key: st
 
     links = checkpointed(_verified(_stars(members), sets, threshold))
     grouped = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    full = grouped.join(nodes.select("node", "signature"), "node").join(sets, "node")
-    found = components(links.union(_crossing_links(full, threshold)))
+    found = components(links.union(_crossing_links(grouped, nodes.select("node", "signature"), sets, threshold)))
 
     placed = sketches.drop("signature").join(found, "node", "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))).drop("component")
