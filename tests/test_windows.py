@@ -109,6 +109,36 @@ def test_trends_stream_equals_batch_across_restart(spark, sf_small, scratch_dir)
     assert snaps.count() == want.count()
 
 
+def test_late_tweet_rewrites_only_its_windows(spark, scratch_dir):
+    # Made-up tweets: one a month later, then one that comes late for the first day.
+    later = (5, DAY + dt.timedelta(days=30), DAY + dt.timedelta(days=30), "vale rally #vote", None, "en")
+    late = (6, at(10, 50), DAY + dt.timedelta(days=30), "vale rally #vote", None, "en")
+    writer = S.TrendWriter(scratch_dir, STOP, TERMS, Lexicon([], []))
+
+    def snapshot_files():
+        return {os.path.join(folder, f) for folder, _, files in os.walk(f"{scratch_dir}/snapshots")
+                for f in files if f.startswith("part-")}
+
+    writer(spark.createDataFrame([*TWEETS_ROWS, later], TWEETS), 0)
+    before = snapshot_files()
+    writer(spark.createDataFrame([late], TWEETS), 1)
+    fresh = {os.path.dirname(f) for f in snapshot_files() - before}
+    assert len(fresh) == 12 * len(W.KINDS)
+    every = W.tracked(spark.createDataFrame([*TWEETS_ROWS, later, late], TWEETS), TERMS)
+    want = W.window_counts(W.key_occurrences(every, STOP)).select("kind", "window_end", "key", "n")
+    assert sorted(S.read_windows(spark, scratch_dir).collect()) == sorted(want.collect())
+
+
+def test_stream_report_covers_every_window(spark, sf_small):
+    from trendloom.plans.rollups import stream_rollup_report
+    tweets = W.tracked(spark.read.parquet(f"{sf_small}/tweets.parquet"), TERMS)
+    texts = W.window_counts(W.key_occurrences(tweets, STOP)).where("kind = 'tweets'")
+    want = {r[0]: r[1] for r in texts.groupBy("window_end").agg(F.sum("n")).collect()}
+    report = stream_rollup_report(spark, sf_small).collect()
+    assert {r.hour: r.tweets for r in report} == want
+    assert all(-1 <= r.sentiment <= 1 and 0 < len(r.hashtags) <= 10 for r in report)
+
+
 def test_replayed_batch_is_idempotent(spark, sf_small, scratch_dir):
     tweets = spark.read.parquet(f"{sf_small}/tweets.parquet")
     writer = S.PaneWriter(scratch_dir, STOP, TERMS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -9,10 +11,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from trendloom.operators.keywords import (
     alnum_tokens, count_words, keyword_tokens, loose_tokens, stopwords, stopword_set as _stopset,
 )
-from trendloom.operators.mentions import in_community
+from trendloom.operators.mentions import in_community, in_period, with_post_time
 from trendloom.operators.ranking import top_k, top_k_per_group
 from trendloom.plans.common import SEARCH_TERMS, export_csv, job_dir, tables
 from trendloom.plans.posts import about_lead, politics_mentions
+from trendloom.session import checkpointed
 
 
 
@@ -184,3 +187,32 @@ FROM c ORDER BY n DESC, word LIMIT 100
 """
 
 
+def rising_keywords(spark: SparkSession, data_dir: str, before: tuple[date, date] = (date(2014, 1, 1), date(2015, 1, 1)),
+                    after: tuple[date, date] = (date(2015, 1, 1), date(2016, 1, 1)), k: int = 15) -> DataFrame:
+    """The k keywords of the politics community whose share grew most between two periods.
+
+    A period runs from its first day up to, not including, its second one.
+    """
+    posts, lines = tables(spark, data_dir, "posts", "stopword_lines")
+    timed = with_post_time(posts.where(in_community())).select(
+        "body", in_period("ts", *before).alias("before"), in_period("ts", *after).alias("after"))
+    words = keyword_tokens(timed.where("before or after"), "body", stopwords(lines), keep=["before", "after"])
+    counts = checkpointed(words.groupBy("word").agg(F.count_if("before").alias("n_before"), F.count_if("after").alias("n_after")))
+    total = counts.agg(F.sum("n_before").alias("before"), F.sum("n_after").alias("after")).first()
+    gain = F.col("n_after") / F.lit(total["after"] or 1) - F.col("n_before") / F.lit(total["before"] or 1)
+    return top_k(counts.withColumn("gain", gain), [F.desc("gain"), F.asc("word")], k).select(
+        F.col("rank").cast("int"), "word", "n_before", "n_after", "gain")
+
+
+RISING_KEYWORDS_SQL = f"""
+WITH {_STOP_SQL},
+p AS (SELECT body, year(make_timestamp(least(TRY_CAST(created_utc AS BIGINT), 253402300799) * 1000000)) AS y FROM posts
+      WHERE subreddit = 'politics' AND regexp_full_match(created_utc, '[0-9]+')),
+toks AS (SELECT y, unnest({_TOKENS_SQL.format(t='body')}) AS tok FROM p WHERE y IN (2014, 2015)),
+kw AS (SELECT y, lower(tok) AS word FROM toks WHERE regexp_full_match(tok, '[0-9A-Za-z]+')),
+c AS (SELECT word, count(*) FILTER (WHERE y = 2014) AS n_before, count(*) FILTER (WHERE y = 2015) AS n_after
+      FROM kw WHERE word NOT IN (SELECT word FROM stop) GROUP BY word),
+g AS (SELECT *, n_after / greatest(sum(n_after) OVER (), 1) - n_before / greatest(sum(n_before) OVER (), 1) AS gain FROM c)
+SELECT CAST(row_number() OVER (ORDER BY gain DESC, word) AS INTEGER) AS rank, word, n_before, n_after, gain
+FROM g ORDER BY gain DESC, word LIMIT 15
+"""

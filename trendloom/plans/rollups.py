@@ -17,7 +17,11 @@ from trendloom.functions.time import hour_label
 from trendloom.operators.ranking import top_k, top_k_per_group
 from trendloom.operators.sequence import carry_forward, rank_within_groups
 from trendloom.plans.common import job_dir, tables
-from trendloom.sources.snapshots import classify_log_lines, snapshot_hours, split_snapshot_lines
+from trendloom.plans.tweets import run_trends
+from trendloom.sources.snapshots import (
+    classify_log_lines, read_snapshot_lines, snapshot_hours, split_snapshot_lines,
+)
+from trendloom.streaming.trends import read_top_texts
 
 
 def _key_order() -> list[Column]:
@@ -213,9 +217,12 @@ def hour_lists(hours: DataFrame, chosen: DataFrame, kinds=("keywords", "hashtags
     ``chosen`` holds a handful of hours (a top-n report), so it is broadcast
     to select their rows before the per-hour top-k.
     """
-    picked = hours.where(F.col("kind").isin(list(kinds))).join(
-        F.broadcast(chosen.select("hour")), "hour")
-    top = top_k_per_group(picked, ["hour", "kind"], _key_order(), k)
+    return key_lists(hours.join(F.broadcast(chosen.select("hour")), "hour"), kinds, k)
+
+
+def key_lists(hours: DataFrame, kinds=("keywords", "hashtags"), k: int = 10) -> DataFrame:
+    """(hour, keywords, hashtags): the first k keys of each kind in every hour that has any."""
+    top = top_k_per_group(hours.where(F.col("kind").isin(list(kinds))), ["hour", "kind"], _key_order(), k)
     lists = (top.groupBy("hour")
              .pivot("kind", list(kinds))
              .agg(F.array_sort(F.collect_list(F.struct("rank", "key", "n"))).alias("l")))
@@ -228,7 +235,10 @@ def hour_lists(hours: DataFrame, chosen: DataFrame, kinds=("keywords", "hashtags
 
 
 def _with_lists(chosen: DataFrame, hours: DataFrame) -> DataFrame:
-    lists = hour_lists(hours, chosen)
+    return _add_lists(chosen, hour_lists(hours, chosen))
+
+
+def _add_lists(chosen: DataFrame, lists: DataFrame) -> DataFrame:
     empty = F.array().cast(KEY_LIST)
     return (chosen.join(lists, "hour", "left")
             .withColumn("keywords", F.coalesce(F.col("keywords").cast(KEY_LIST), empty))
@@ -337,6 +347,64 @@ MOST_POSITIVE_HOURS_SQL = _extreme_sql(True)
 MOST_NEGATIVE_HOURS_SQL = _extreme_sql(False)
 
 
+def hourly_top_texts_scored_rollup(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+    """Hourly sentiment of the top texts from the snapshots, beside that of the driver log.
+
+    The difference shows hours where the log missed windows or was scored with
+    other words.
+    """
+    lines, report, words = tables(spark, data_dir, "snapshot_lines", "report_lines", "sentiment_words")
+    valid, _ = split_snapshot_lines(lines)
+    texts = (valid.where(F.col("kind") == "tweets").groupBy("window_end", "key")
+             .agg(F.sum("n").cast("bigint").alias("n")))
+    top = top_k_per_group(texts, ["window_end"], _key_order(), k)
+    scored = Lexicon.from_table(words).add_score(top.select("window_end", "key", "n"), "key")
+    logged = hourly_sentiment_of(parsed_log(report)).select("hour", F.col("sentiment").alias("log_sentiment"))
+    return (hourly_sentiment_of(scored).join(logged, "hour", "left")
+            .withColumn("difference", F.col("sentiment") - F.col("log_sentiment")))
+
+
+HOURLY_TOP_TEXTS_SCORED_ROLLUP_SQL = f"""WITH {_SNAP_SQL}, {_LOG_SQL},
+lex AS (SELECT list(word) FILTER (WHERE polarity = 1) AS pos,
+               list(word) FILTER (WHERE polarity = -1) AS neg FROM sentiment_words),
+summed AS (SELECT window_end, key, sum(n) AS n FROM snap WHERE kind = 'tweets' GROUP BY ALL),
+texts AS (SELECT * FROM summed
+          QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY n DESC, key) <= 40),
+hits AS (SELECT window_end, n,
+                len(list_filter(regexp_extract_all(lower(key), '[a-z0-9]+'),
+                                lambda x: list_contains(lex.pos, x))) AS p,
+                len(list_filter(regexp_extract_all(lower(key), '[a-z0-9]+'),
+                                lambda x: list_contains(lex.neg, x))) AS q
+         FROM texts, lex),
+own AS (SELECT make_timestamp(CAST(floor(epoch_us(window_end) / 3600000000) * 3600000000 AS BIGINT)) AS hour,
+               CAST(sum(n) AS BIGINT) AS n,
+               CASE WHEN sum(n) > 0 THEN
+                 sum(n * CASE WHEN p + q > 0 THEN (p - q) / (p + q) ELSE 0 END) / sum(n) END::DOUBLE AS sentiment
+        FROM hits GROUP BY 1)
+SELECT own.hour, own.n, own.sentiment, sent.sentiment AS log_sentiment,
+       own.sentiment - sent.sentiment AS difference
+FROM own LEFT JOIN sent ON sent.hour = own.hour
+"""
+
+
+def stream_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trends stream over the tweets and report each hour from the files it wrote.
+
+    An hour's row covers the window that ends with it: its text count, the
+    count-weighted score of its top texts, and its first ten keywords and hashtags.
+    """
+    root = run_trends(spark, data_dir, "stream_rollup_report")
+    valid, _ = split_snapshot_lines(read_snapshot_lines(spark, f"{root}/snapshots"))
+    # Keys that differ only in their line breaks are one key in the files.
+    hours = (valid.groupBy(F.col("window_end").alias("hour"), "kind", "key")
+             .agg(F.sum("n").cast("bigint").alias("n")))
+    volume = hours.groupBy("hour").agg(
+        F.sum(F.when(F.col("kind") == "tweets", F.col("n")).otherwise(0)).cast("bigint").alias("tweets"))
+    sentiment = hourly_sentiment_of(read_top_texts(spark, root)).select("hour", "sentiment")
+    return (_add_lists(volume.join(sentiment, "hour", "left"), key_lists(hours))
+            .select("hour", "tweets", "sentiment", "keywords", "hashtags"))
+
+
 # -- the whole rollup job --------------------------------------------------
 
 SUMMARY_SCHEMA = StructType([StructField("report", StringType()), StructField("rows", LongType())])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from trendloom.functions import text as T
 from trendloom.functions.lexicon import Lexicon, score_from_counts
+from trendloom.functions.time import utc_month
 from trendloom.operators.mentions import (
     candidate_names, entity_year_grid, in_community, tag_mentions, with_post_time,
 )
@@ -254,3 +255,40 @@ FROM tweets t JOIN (SELECT DISTINCT full_name FROM candidates) c
   ON strpos(lower(t.text), lower(c.full_name)) > 0, lex
 GROUP BY 1, 2
 """
+
+
+def cross_source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mentions, mean sentiment and running total of each candidate over posts and tweets.
+
+    Politics posts name a candidate as written, tweets in any case.
+    """
+    posts, tweets, candidates, words = tables(spark, data_dir, "posts", "tweets", "candidates", "sentiment_words")
+    names = candidate_names(candidates)
+    timed = with_post_time(posts.where(in_community())).where(F.year("ts").between(*YEARS))
+    comments = tag_mentions(timed.select("ts", F.col("body").alias("text")), names, "text")
+    tagged = tag_mentions(tweets.select("ts", "text"), names, "text", ignore_case=True)
+    both = comments.withColumn("tweet", F.lit(False)).union(tagged.withColumn("tweet", F.lit(True)))
+    monthly = (Lexicon.from_table(words).add_score(both, "text")
+               .groupBy("candidate", utc_month("ts").alias("month"))
+               .agg(F.count_if(~F.col("tweet")).alias("posts"), F.count_if("tweet").alias("tweets"),
+                    F.avg("score").alias("mean_score")))
+    so_far = Window.partitionBy("candidate").orderBy("month")
+    return monthly.withColumn("total_mentions", F.sum(F.col("posts") + F.col("tweets")).over(so_far))
+
+
+CROSS_SOURCE_SENTIMENT_SQL = f"""
+WITH {_LEX_SQL},
+c AS (SELECT DISTINCT full_name AS candidate FROM candidates),
+timed AS (SELECT body, make_timestamp(least({_SECS}, 253402300799) * 1000000) AS moment FROM posts
+          WHERE subreddit = 'politics'),
+both_ AS (
+  SELECT candidate, moment, body AS text, 1 AS post FROM timed JOIN c ON strpos(body, candidate) > 0
+  WHERE year(moment) BETWEEN 2007 AND 2015
+  UNION ALL
+  SELECT candidate, make_timestamp(epoch_us(ts)), text, 0 FROM tweets
+  JOIN c ON strpos(lower(text), lower(candidate)) > 0),
+m AS (SELECT candidate, CAST(date_trunc('month', moment) AS DATE) AS month, CAST(sum(post) AS BIGINT) AS posts,
+             CAST(sum(1 - post) AS BIGINT) AS tweets, avg({_score_sql('text')}) AS mean_score
+      FROM both_, lex GROUP BY 1, 2)
+SELECT *, CAST(sum(posts + tweets) OVER (PARTITION BY candidate ORDER BY month) AS BIGINT) AS total_mentions FROM m
+"""

@@ -139,6 +139,45 @@ def window_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return W.window_distinct_estimates(W.pane_sketches(occ))
 
 
+def retweet_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text carried by two tweets or more spread over hours and places.
+
+    Texts are compared in lower case. A tweet counts once however often it was
+    delivered, at its earliest time. Counts are taken per hour first, so a text
+    that floods the stream reaches its last group as one row per hour.
+    """
+    (tweets,) = tables(spark, data_dir, "tweets")
+    rows = tweets.where("text is not null").select(
+        F.lower("text").alias("text"), "tweet_id", "ts", F.col("place.full_name").alias("place"))
+    hour = F.date_trunc("hour", "ts")
+    hours = (rows.groupBy("text", "tweet_id").agg(F.min("ts").alias("ts"))
+             .groupBy("text", hour.alias("hour"))
+             .agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")))
+    earlier_first = F.struct("n", -F.unix_timestamp("hour"))
+    spread = (hours.groupBy("text")
+              .agg(F.sum("n").alias("tweets"), F.min("first").alias("first_ts"), F.max("last").alias("last_ts"),
+                   F.max_by("hour", earlier_first).alias("peak_hour"), F.max("n").alias("peak_tweets"))
+              .where("tweets > 1"))
+    places = (rows.where("place is not null").select("text", "place").distinct()
+              .groupBy("text").agg(F.count("*").alias("places")))
+    return spread.join(places, "text", "left").fillna(0, ["places"])
+
+
+RETWEET_SPREAD_SQL = """
+WITH r AS (SELECT lower(text) AS text, tweet_id, ts, place.full_name AS place FROM tweets),
+once AS (SELECT text, tweet_id, min(ts) AS ts FROM r GROUP BY ALL),
+hours AS (SELECT text, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 3600000000 AS BIGINT)) AS hour,
+                 count(*) AS n FROM once GROUP BY ALL),
+peak AS (SELECT text, hour, n FROM hours
+         QUALIFY row_number() OVER (PARTITION BY text ORDER BY n DESC, hour) = 1),
+spread AS (SELECT text, count(*) AS tweets, min(ts) AS first_ts, max(ts) AS last_ts
+           FROM once GROUP BY text HAVING count(*) > 1),
+places AS (SELECT text, count(DISTINCT place) AS places FROM r GROUP BY text)
+SELECT text, tweets, first_ts, last_ts, hour AS peak_hour, n AS peak_tweets, places
+FROM spread JOIN peak USING (text) JOIN places USING (text)
+"""
+
+
 # -- stream jobs -----------------------------------------------------------
 
 def stream_panes(spark: SparkSession, data_dir: str, job: str, kinds: Sequence[str],
@@ -208,6 +247,16 @@ SELECT kind, window_end, key, n FROM cnt
 """
 
 
+def window_places_per_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place counts per sliding window, each tracked tweet counted once."""
+    return _sliding(spark, data_dir, "window_places_per_tweet", "places", "place", weight="tweet")
+
+
+WINDOW_PLACES_PER_TWEET_SQL = f"""{_windows_sql(weight='tweet')}
+SELECT window_end, key AS place, n FROM cnt WHERE kind = 'places'
+"""
+
+
 def tumbling_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """True hourly counts of the four kinds in one-hour tumbling windows."""
     panes = stream_panes(spark, data_dir, "tumbling_hourly_counts", W.KINDS)
@@ -245,18 +294,24 @@ SELECT window_end, rank, text, n, {_score_text_sql('text')} AS score FROM r, lex
 """
 
 
+def run_trends(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Run the trends job over the tweets; returns the folder of all that it wrote."""
+    (words,) = tables(spark, data_dir, "sentiment_words")
+    lex = Lexicon.from_table(words)
+    stop = _tweet_stop_words(spark, data_dir)
+    root = job_dir(spark, job)
+    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    run(S.start_trends(stream, root, f"{root}/_checkpoint", stop, SEARCH_TERMS, lex))
+    return root
+
+
 def trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming trends job; returns its window counts of all four kinds.
 
     Beside the counts it writes count-descending TSV snapshots per kind and
     window, the distinct-key counts per window and the scored top texts.
     """
-    (words,) = tables(spark, data_dir, "sentiment_words")
-    lex = Lexicon.from_table(words)
-    stop = _tweet_stop_words(spark, data_dir)
-    root = job_dir(spark, "trend_stream")
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
-    run(S.start_trends(stream, root, f"{root}/_checkpoint", stop, SEARCH_TERMS, lex))
+    root = run_trends(spark, data_dir, "trend_stream")
     return S.read_windows(spark, root).select("kind", "window_end", "key", "n")
 
 

@@ -12,8 +12,8 @@ folders of those days and the day before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,9 @@ TOP_TEXTS_SCHEMA = StructType([
     StructField("text", StringType()), StructField("n", LongType()),
     StructField("score", DoubleType()), StructField("day", DateType())])
 
+# Snapshot lines that one task sorts and writes.
+LINES_PER_TASK = 1_000_000
+
 
 def _day(ts_col: str):
     return F.to_date(F.col(ts_col))
@@ -75,14 +78,23 @@ class PaneWriter:
          .partitionBy("day", "batch").parquet(self.panes_path))
 
 
-def read_panes(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
-    """Merged pane counts (kind, key, pane_end, n), optionally for a range of days.
+def touched_windows(pane_ends: Iterable[int], window_panes: int) -> list[int]:
+    """Ends of all windows that hold one of the hourly panes, in seconds since 1970."""
+    return sorted({end + 3600 * later for end in pane_ends for later in range(window_panes)})
+
+
+def _utc_day(seconds: int) -> date:
+    return date(1970, 1, 1) + timedelta(days=seconds // 86400)
+
+
+def read_panes(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
+    """Merged pane counts (kind, key, pane_end, n), optionally of some days only.
 
-    The range filter is on the partition column, so only those folders are read.
+    The filter is on the partition column, so only those folders are read.
     """
     panes = spark.read.schema(PANE_SCHEMA).parquet(f"{root}/panes")
-    if first_day is not None:
-        panes = panes.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    if days is not None:
+        panes = panes.where(F.col("day").isin(sorted(days)))
     return panes.groupBy("kind", "key", "pane_end").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -102,10 +114,10 @@ def start_pane_stream(tweets: DataFrame, root: str, checkpoint: str, stop: Seque
 class TrendWriter(PaneWriter):
     """foreachBatch function of the full trends job.
 
-    After writing its pane partials, a batch recomputes every window its
-    panes fall into and replaces, for those windows only: the window counts,
-    count-descending TSV snapshots per kind, the distinct-key counts per kind
-    and the top texts with their scores.
+    After writing its pane partials, a batch recomputes the windows its panes
+    fall into. It replaces the count-descending TSV snapshots of those windows
+    alone, and the window counts, distinct-key counts and scored top texts of
+    the days they end on; days in between stay as they are.
     """
 
     def __init__(self, root: str, stop: Sequence[str], terms: Sequence[str], lexicon: Lexicon,
@@ -119,28 +131,25 @@ class TrendWriter(PaneWriter):
         try:
             (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day", "batch").parquet(self.panes_path))
-            bounds = panes.agg(F.min("pane_end").alias("lo"), F.max("pane_end").alias("hi")).first()
-            if bounds is None or bounds["lo"] is None:
+            # One number per hour that the batch has tweets of.
+            hours = [r[0] for r in panes.select(F.unix_timestamp("pane_end")).distinct().collect()]
+            if not hours:
                 return
-            # The batch's panes reach windows ending up to window_panes - 1 hours
-            # later; every window of those days is recomputed from the panes of
-            # the same days and as far before as a window reaches.
-            reach = timedelta(hours=self.window_panes - 1)
-            first_day = bounds["lo"].date()
-            last_day = (bounds["hi"] + reach).date()
-            earliest = (datetime.combine(first_day, datetime.min.time()) - reach).date()
-            merged = read_panes(spark, self.root, earliest, last_day)
+            touched = touched_windows(hours, self.window_panes)
+            days = {_utc_day(end) for end in touched}
+            # A day's windows reach back into the panes of the days before it.
+            back = range(-(-(self.window_panes - 1) // 24) + 1)
+            merged = read_panes(spark, self.root, {day - timedelta(days=b) for day in days for b in back})
             counts = (W.slide_panes(merged, self.window_panes)
                       .withColumn("day", _day("window_end"))
-                      .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+                      .where(F.col("day").isin(sorted(days)))
                       .persist())
-            folders = len(W.KINDS) * 24 * ((last_day - first_day).days + 1)
-            self._write_windows(counts, folders)
+            self._write_windows(counts, touched)
             counts.unpersist()
         finally:
             panes.unpersist()
 
-    def _write_windows(self, counts: DataFrame, folders: int) -> None:
+    def _write_windows(self, counts: DataFrame, touched: list[int]) -> None:
         dyn = {"partitionOverwriteMode": "dynamic"}
         (counts.select("kind", "window_end", "key", "n", "day").write.mode("overwrite")
          .options(**dyn).partitionBy("day").parquet(f"{self.root}/windows"))
@@ -148,14 +157,15 @@ class TrendWriter(PaneWriter):
         # line breaks inside keys become spaces so each key stays on one line.
         # A range partitioning on the sort key spreads a huge window over many
         # ordered part files, and the snapshot folders over many tasks. Its
-        # partition count is explicit (about 32 folders per task; file creation
-        # per folder, not data, is the cost), so adaptive execution does not
-        # merge it back into one task writing every folder.
+        # partition count is explicit (a task takes up to 32 folders, whose
+        # creation costs more than small data, or a million lines), so adaptive
+        # execution does not merge it back into one task writing every folder.
         line_key = sanitize(F.col("key"), "line")
-        snap = counts.select("kind", "day", F.unix_millis("window_end").alias("window_ms"), "n",
-                             F.concat_ws("\t", line_key, F.col("n").cast("string")).alias("value"))
+        changed = counts.where(F.unix_timestamp("window_end").isin(touched))
+        snap = changed.select("kind", "day", F.unix_millis("window_end").alias("window_ms"), "n",
+                              F.concat_ws("\t", line_key, F.col("n").cast("string")).alias("value"))
         order = [F.col("kind"), F.col("day"), F.col("window_ms"), F.desc("n"), F.col("value")]
-        tasks = max(1, min(folders // 32, 8 * counts.sparkSession.sparkContext.defaultParallelism))
+        tasks = 1 + max(len(W.KINDS) * len(touched) // 32, changed.count() // LINES_PER_TASK)
         (snap.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
          .select("kind", "day", "window_ms", "value").write.mode("overwrite").options(**dyn)
          .partitionBy("kind", "day", "window_ms").text(f"{self.root}/snapshots"))
