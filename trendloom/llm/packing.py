@@ -40,7 +40,7 @@ class WordEncoder:
     and "Word," shares those of "word".
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 100_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.parts, self.most = Tokenizer.from_file(path), {}, {}, most
