@@ -20,6 +20,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,40 +33,74 @@ ISLAND = 20_000
 ELITE = 0.995
 
 
+#: Letters with nothing but these marks behind them are encoded apart from the marks.
+LETTERS_MARKS = r"^(?P<letters>\p{L}+)(?P<marks>[.,;:!?*#$%&|]*)$"
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian bytes, by encoding each word once.
 
     The tokenizer never joins text across a space or line end, nor letters with the marks
     behind them, and it ignores case. So the ids of a text are those of its words in a row,
-    and "Word," shares those of "word".
+    and "Word," shares those of "word". At most about ``most`` words are remembered.
     """
 
-    def __init__(self, path: str, most: int = 100_000):
+    def __init__(self, path: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.parts, self.most = Tokenizer.from_file(path), {}, {}, most
-
-    @staticmethod
-    def split(word: str) -> tuple[str, str]:
-        """Letters in lower case and the marks behind them, or the word as it is."""
-        core = word.rstrip(".,;:!?*#$%&|")
-        if core.isalpha() and "\u0130" not in core and "\u03a3" not in core:
-            return core.lower(), word[len(core):]
-        return word, ""
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.most:  # cheap to fill again from the parts
-            self.known.clear()
-        if len(self.parts) > 2 * self.most:
-            self.parts.clear()
-        new = {w: self.split(w) for w in set().union(*words) - self.known.keys()}
-        parts = list({p for pair in new.values() for p in pair} - self.parts.keys())
-        for part, made in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(made.ids, "<u4").tobytes()
-        for word, (core, marks) in new.items():
-            self.known[word] = self.parts[core] + self.parts[marks]
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.ends = {}, np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Append the ids of new parts; plain words are encoded many at a time."""
+        plain, other = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
+        names, ids, sizes = [], [], []
+        runs = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
+        for run, made in zip(runs, self.tokenizer.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False), strict=True):
+            row = np.array(made.ids, "<u4")
+            counts = np.diff(np.flatnonzero(self.last[row]), prepend=-1)
+            if len(counts) == len(run):
+                names += run
+                ids.append(row)
+                sizes.append(counts)
+            else:  # letters that the tokenizer itself splits
+                other += run
+        for part, made in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            names.append(part)
+            ids.append(np.array(made.ids, "<u4"))
+            sizes.append(np.array([len(made.ids)]))
+        self.known.update(zip(names, range(len(self.known), len(self.known) + len(names)), strict=True))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([[], *sizes]).astype(np.int64))])
+
+    def _numbers(self, parts: pa.Array) -> np.ndarray:
+        coded = parts.dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        new = [n for n in names if n not in self.known]
+        if new:
+            self._learn(new)
+        return np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self.known) > self.most:
+            self._forget()
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        split = pc.extract_regex(coded.dictionary, LETTERS_MARKS)
+        letters = pc.ascii_lower(pc.coalesce(pc.struct_field(split, "letters"), coded.dictionary))
+        marks = pc.fill_null(pc.struct_field(split, "marks"), "")
+        parts = np.stack([self._numbers(letters), self._numbers(marks)], axis=1)[coded.indices.to_numpy()].ravel()
+        starts, sizes = self.ends[parts], self.ends[parts + 1] - self.ends[parts]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[2 * words.offsets.to_numpy().astype(np.int64)]
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 1,
@@ -80,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_i
         end = np.array([end_id], "<u4").tobytes()
         for batch in text_slices(batches):
             rows, parts = [], []
-            for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+            for i, ids in enumerate(encoder.encode(batch.column("text"))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
