@@ -64,6 +64,11 @@ def test_near_dedup(docs, empty):
     assert near_dedup.near_copies(empty).count() == 0
 
 
+def test_components_join_chains(spark):
+    links = spark.createDataFrame([(1, 4), (4, 3), (3, 5), (5, 2)], "a long, b long")
+    assert sorted(map(tuple, near_dedup.components(links).collect())) == [(n, 1) for n in range(1, 6)]
+
+
 def test_line_dedup_keeps_the_first_copy(docs, empty):
     left = {r.doc_id: r.text for r in drop_repeated_runs(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}

@@ -131,9 +131,10 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, F.col("a") == F.col("hub"))
         following = checkpointed(small.select("a", F.col("low").alias("b")).union(
             small.where("b <> low").select("b", "low")).distinct())
-        # Done when every node hangs on one other, and none of those hangs itself.
+        # Done when every node hangs on only one other, and none of those hangs itself.
         hubs = following.select(F.col("b").alias("a")).distinct()
-        if following.join(hubs, "a", "left_semi").isEmpty():
+        torn = following.groupBy("a").count().where("count > 1").select("a")
+        if torn.union(following.join(hubs, "a", "left_semi").select("a")).isEmpty():
             return following.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 hubs.select("a", "a")).distinct()
         links = following
