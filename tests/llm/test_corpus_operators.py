@@ -69,6 +69,16 @@ def test_components_join_chains(spark):
     assert sorted(map(tuple, near_dedup.components(links).collect())) == [(n, 1) for n in range(1, 6)]
 
 
+def test_near_dedup_finds_copies_from_four_fifths_on(spark):
+    # One changed word of 50 changes 5 of 46 shingles: 41 of 51 are shared, 0.804.
+    base = words(20, 50).split()
+    near = [*base[:25], "changed", *base[26:]]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near))], "doc_id long, text string")
+    assert near_dedup.drop_near_copies(rows).count() == 1
+    assert near_dedup.drop_near_copies(rows, threshold=0.85).count() == 2
+    assert all((1 - t**near_dedup.ROWS) ** near_dedup.band_count(t) < 1e-6 for t in (0.7, 0.8, 0.85, 0.9))
+
+
 def test_line_dedup_keeps_the_first_copy(docs, empty):
     left = {r.doc_id: r.text for r in drop_repeated_runs(docs).collect()}
     before = {r.doc_id: r.text for r in docs.collect()}

@@ -12,7 +12,7 @@ survives is verified on the full shingle sets, and the links form the components
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from trendloom.llm.common import hash_words, map_arrow, mix, text_slices, texts_as_bytes, window_hashes
 from trendloom.session import checkpointed
 
-#: Signature length, and the part of it that is cut into bands. At a similarity of 0.85 a
-#: pair shares no band with a probability of 4 in 10 million.
-HASHES, BANDS, ROWS = 256, 20, 4
+#: Signature length, hashes in a band, and the accepted chance that a pair at the threshold shares no band.
+HASHES, ROWS, APART = 256, 4, 4e-7
 #: Hashes compared before each Bayesian decision, and the accepted chance to lose a pair in all of them.
 BATCH, MISS = 32, 1e-6
 #: Members of a bucket that one task compares with each other.
@@ -49,6 +48,14 @@ def signature(values: np.ndarray) -> bytes:
     return (mix(lows) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
+def band_count(threshold: float) -> int:
+    """How many bands a pair needs to meet in one: 20 for a similarity of 0.85, 28 for 0.8."""
+    bands = ceil(log(APART) / log(1 - threshold**ROWS)) if threshold < 1 else 1
+    if bands * ROWS > HASHES:
+        raise ValueError(f"signatures of {HASHES} hashes are too short for a threshold of {threshold}")
+    return bands
+
+
 def least_matches(threshold: float) -> list[tuple[int, int]]:
     """After how many hashes how many must agree for a pair to stay.
 
@@ -236,7 +243,7 @@ def _crossing_links(members: DataFrame, marks: DataFrame, sets: DataFrame, thres
     return map_arrow(dealt, run, "a long, b long")
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.85, size: int = 5, key: str = "doc_id") -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id") -> DataFrame:
     """Group of every document: ``id``, ``text_hash``, ``n_shingles``, ``component`` and ``kept``.
 
     ``component`` is the smallest id that links lead to; ``kept`` marks the rows with that id.
@@ -247,7 +254,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.85, size: int = 5, key: st
     """
     sketches = checkpointed(_sketches(docs, key, size))
     nodes = sketches.where("n_shingles > 0").dropDuplicates(["node"])
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
+    keys = F.transform(F.sequence(F.lit(0), F.lit(band_count(threshold) - 1)), lambda b: F.struct(
         b.alias("band"), F.xxhash64(b, F.substring("signature", b * 2 * ROWS + 1, F.lit(2 * ROWS))).alias("bucket")))
     banded = nodes.select("node", F.explode(keys).alias("k")).select("node", "k.*")
 
@@ -268,7 +275,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.85, size: int = 5, key: st
         "id", "text_hash", "n_shingles", component.alias("component"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, threshold: float = 0.85, size: int = 5, key: str = "doc_id") -> DataFrame:
+def drop_near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of near copies; all columns stay."""
     gone = near_copies(docs, threshold, size, key).where("not kept").select(
         F.col("id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"))

@@ -81,7 +81,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document, and the one of each group that stays."""
-    return near_copies(read_table(spark, data_dir, "documents")).select(
+    return near_copies(read_table(spark, data_dir, "documents"), threshold=0.85).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
 
 
