@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendloom.llm import near_dedup, packing, substring_dedup, toxicity
+from trendloom.llm import decontamination, near_dedup, packing, substring_dedup, toxicity
 from trendloom.llm.decontamination import find_passages, remove_passages
 from trendloom.llm.line_dedup import drop_repeated_runs
 from trendloom.llm.quality_model import judge_language
@@ -100,6 +100,21 @@ def test_decontamination(spark, docs, empty):
     assert find_passages(empty, benchmark).count() == 0 and find_passages(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
 
 
+def test_decontamination_in_blocks_equals_one_block(spark, docs, monkeypatch):
+    passage = words(2, 60).split()
+    items = [(i, " ".join(passage[i * 5:i * 5 + 15])) for i in range(10)]  # each overlaps the next
+    benchmark = spark.createDataFrame([*items, (10, "two words"), (11, words(9, 50))], "item_id long, text string")
+    twice = docs.union(docs.where("doc_id = 3 or doc_id is null"))
+
+    def results():
+        return [sorted(map(repr, f(twice, benchmark).collect())) for f in (find_passages, remove_passages)]
+
+    whole = results()
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 400)
+    assert len(decontamination._blocks(benchmark)) > 2
+    assert results() == whole
+
+
 def test_packing_is_exact_and_gapless(spark, docs, empty):
     from tokenizers import Tokenizer
     odd = docs.union(spark.createDataFrame([(90, "ΟΔΟΣ İx Don't, éa  <|endoftext|>x...,\r\n٣ ß!", None, None, None)], SCHEMA))

@@ -15,6 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,75 +171,130 @@ class Phrases:
                 for end, words, found in zip(ends, docs, owned, strict=True)]
 
 
-def _blocks(benchmark: DataFrame, size: int) -> list[Phrases]:
-    """The benchmark's windows, in blocks of about ``BLOCK_CHARS`` characters."""
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's items, in blocks of about ``BLOCK_CHARS`` characters."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = 1 + chars // BLOCK_CHARS
-    for block in range(n):
-        yield Phrases([tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == block).collect()], size)
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == block) for block in range(n)]
+
+
+def _broadcast(block: DataFrame, size: int) -> Broadcast[Phrases]:
+    return block.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in block.collect()], size))
+
+
+def _ranges(hit: np.ndarray) -> list[list[int]]:
+    """Start and end of every run of marked words."""
+    return np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2).tolist()
+
+
+_SPANS = pa.list_(pa.list_(pa.int64()))
+
+
+def _search(docs: DataFrame, block: DataFrame, size: int) -> DataFrame:
+    """``docs`` with ``n_words``, ``spans`` and ``items`` of one block in place of ``text``."""
+    shared = _broadcast(block, size)
+    others = [c for c in docs.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = [plain_words(t) for t in texts_as_bytes(batch)]
+            found = shared.value.find(texts)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([_ranges(hit) for hit, _ in found], _SPANS), pa.array([sorted(i) for _, i in found], pa.list_(pa.string()))],
+                [*others, "n_words", "spans", "items"])
+
+    return map_arrow(docs, run, _schema(docs.select(others)))
+
+
+def _schema(others: DataFrame) -> str:
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema]
+    return ", ".join([*fields, "n_words long, spans array<array<long>>, items array<string>"])
+
+
+def _search_all(docs: DataFrame, blocks: list[DataFrame], size: int, key: str) -> DataFrame:
+    """What all blocks together mark in each different text of a ``key``.
+
+    Every block is searched in the whole texts. Returns ``key``, ``text_hash``, ``copies``
+    (how many rows are alike), ``n_words``, ``spans`` and ``items``.
+    """
+    texts = docs.select(key, F.xxhash64("text").alias("text_hash"), "text")
+    found = reduce(DataFrame.union, (_search(texts, block, size) for block in blocks)).groupBy(key, "text_hash").agg(
+        (F.count("*") / len(blocks)).cast("int").alias("copies"), F.max("n_words").alias("n_words"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = []
+            for n, spans in zip(batch.column("n_words").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                hit = np.zeros(n, bool)
+                for start, end in spans:
+                    hit[start:end] = True
+                merged.append(_ranges(hit))
+            yield batch.set_column(batch.schema.get_field_index("spans"), "spans", pa.array(merged, _SPANS))
+
+    return map_arrow(found, merge, _schema(found.select(key, "text_hash", "copies")))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: str = "doc_id") -> DataFrame:
-    """Benchmark passages in every document.
+    """Benchmark passages in every document, one row for each row of ``docs``.
 
     Returns ``key``, ``n_words``, ``spans`` (merged word ranges, end exclusive) and
     ``items`` (ids as strings, sorted). A window is ``size`` consecutive words of an item,
     or the whole item if it is shorter. Null texts have no words; items without words never
-    occur. Each row of ``docs`` gives one row for each block of the benchmark, which is one
-    unless it exceeds ``BLOCK_CHARS``.
+    occur.
     """
-    def searched(phrases: Phrases) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                texts = [plain_words(t) for t in texts_as_bytes(batch)]
-                found = shared.value.find(texts)
-                spans = [np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2).tolist() for hit, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key), pa.array([len(t) for t in texts], pa.int64()),
-                     pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array([sorted(i) for _, i in found], pa.list_(pa.string()))],
-                    [key, "n_words", "spans", "items"])
+    blocks = _blocks(benchmark)
+    if len(blocks) == 1:
+        return _search(docs.select(key, "text"), blocks[0], size)
+    return _search_all(docs, blocks, size, key).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        key, "n_words", "spans", "items")
 
-        kind = docs.schema[key].dataType.simpleString()
-        return map_arrow(docs.select(key, "text"), run, f"`{key}` {kind}, n_words long, spans array<array<long>>, items array<string>")
 
-    return reduce(DataFrame.union, map(searched, _blocks(benchmark, size)))
-
-
-def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: str = "doc_id") -> DataFrame:
     """``docs`` with the benchmark passages cut out of ``text``; all rows and columns stay.
 
-    Only texts that hold a passage change. Of a benchmark in several blocks, each is
-    searched in what the earlier ones left.
+    Only texts that hold a passage change. Passages are searched in the whole texts before
+    anything is cut, so those that overlap go entirely.
     """
-    for phrases in _blocks(benchmark, size):
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    blocks, columns = _blocks(benchmark), docs.columns
+
+    def cut(batch: pa.RecordBatch, spans: list[list[list[int]] | None]) -> pa.RecordBatch:
+        if not any(spans):
+            return batch
+        texts = [cut_words(t, s).decode() if s else old for t, s, old in
+                 zip(texts_as_bytes(batch), spans, batch.column("text").to_pylist(), strict=True)]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    if len(blocks) == 1:
+        shared = _broadcast(blocks[0], size)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                texts = texts_as_bytes(batch)
-                found = shared.value.find([plain_words(t) for t in texts])
-                if any(hit.any() for hit, _ in found):
-                    kept = [cut_words(t, hit) if hit.any() else t for t, (hit, _) in zip(texts, found, strict=True)]
-                    column = pa.array([None if old is None else new.decode() for old, new in
-                                       zip(batch.column("text").to_pylist(), kept, strict=True)], pa.string())
-                    batch = batch.set_column(batch.schema.get_field_index("text"), "text", column)
-                yield batch
+                found = shared.value.find([plain_words(t) for t in texts_as_bytes(batch)])
+                yield cut(batch, [_ranges(hit) for hit, _ in found])
+
+        return map_arrow(docs, run, docs.schema)
+
+    def run_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield cut(batch.select(columns), batch.column("_spans").to_pylist())
 
-        docs = map_arrow(docs, run, docs.schema)
-    return docs
+    found = _search_all(docs, blocks, size, key).where("size(spans) > 0").select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+    marked = docs.join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    return map_arrow(marked.select(*docs.columns, "_spans"), run_marked, docs.schema)
 
 
-def cut_words(text: bytes, cut: np.ndarray) -> bytes:
-    """The text without the marked words and without what stands between two of them."""
+def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without the words of the spans and without what stands between two of them."""
     plain = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 32
     edges = np.flatnonzero(np.diff(np.concatenate([[0], plain, [0]])))
     starts, ends = edges[::2], edges[1::2]
-    runs = np.flatnonzero(np.diff(np.concatenate([[0], cut, [0]]))).reshape(-1, 2)
     kept, at = [], 0
-    for first, last in runs.tolist():
+    for first, last in spans:
         kept.append(text[at:starts[first]])
         at = ends[last - 1]
     return b"".join([*kept, text[at:]])
