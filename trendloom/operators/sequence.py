@@ -47,9 +47,11 @@ def carry_forward(df: DataFrame, value: str, by: Sequence[str], order: str,
 
 
 def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-                       rank_col: str = "rank") -> DataFrame:
+                       rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Number the rows of each group 1, 2, ... in ``order``, without a per-group task.
 
+    A group of over two billion rows needs ``rank_type="long"``.
+
     The rows are sorted globally (range partitioning spreads a big group
     over many partitions); each row's position inside its partition comes
     from ``monotonically_increasing_id``, and a table of one row per group
@@ -68,4 +70,4 @@ def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column]
     offsets = per_part.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
     joined = stable.join(offsets.select(*by, "_pid", "_first", "_before"), [*by, "_pid"])
     rank = F.col("_idx") - F.col("_first") + F.col("_before") + 1
-    return joined.withColumn(rank_col, rank.cast("int")).drop("_pid", "_idx", "_first", "_before")
+    return joined.withColumn(rank_col, rank.cast(rank_type)).drop("_pid", "_idx", "_first", "_before")
