@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.llm import toxicity as tox
 from trendloom.llm.decontamination import find_passages
 from trendloom.llm.line_dedup import line_report
+from trendloom.llm.mixing import mix_sources, n_words
 from trendloom.llm.near_dedup import near_copies
 from trendloom.llm.packing import default_tokenizer, pack, token_pieces
 from trendloom.llm.quality_model import judge_language
 from trendloom.llm.quality_rules import judge_quality
 from trendloom.llm.secrets import learn_field, scan_secrets
 from trendloom.llm.substring_dedup import remove_repeats
+from trendloom.llm.token_alignment import align_tokens, score_alignment
 from trendloom.llm.url_filter import filter_urls
 from trendloom.sources.tables import read_table
 
@@ -110,3 +114,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(docs, learn_field(docs)).select(
         "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "field")), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual the links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return score_alignment(aligned.select("doc_id", "n_a", "n_b", F.size("pairs").cast("long").alias("n_groups"), digest, "pairs")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that makes 150% of the corpus by source weights."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", n_words("text").alias("size"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
