@@ -9,7 +9,9 @@ partner of an id is its usual one.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +25,7 @@ from trendloom.session import checkpointed, run_dir
 
 #: Pairs that make up at least one in so many links are broadcast; there can be no more of them than this.
 FREQUENT = 200_000
+LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -36,20 +39,34 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class ByteLevel:
-    """Ids and token bytes of a byte-level vocabulary of the ``tokenizers`` library."""
+    """Ids and token bytes of a byte-level vocabulary file, whose ids rise in the order of the merges."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    #: How a text is cut before pairs of bytes are merged.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        letters, vocabulary = _byte_of_letter(), self.tokenizer.get_vocab(with_added_tokens=True)
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        letters, special = _byte_of_letter(), {t["id"] for t in content["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if i not in special}
+        self.encoding = Encoding(os.path.basename(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.tokens[i] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self._encode_spaces(" " + t) if LONG_SPACE.search(t) else self.encoding.encode_ordinary(" " + t) for t in texts]
+
+    def _encode_spaces(self, text: str) -> list[int]:
+        """The same ids from another library: the usual one fails on about a million spaces in a row."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class Pieces:
@@ -69,18 +86,35 @@ class Pieces:
 
 
 @lru_cache(maxsize=1)
-def _encoders(byte_level: str, pieces: str) -> tuple:
-    """Both encoders, with the sizes of their tokens and the ids as text; one set for each worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return tuple((e, np.array([len(t) for t in e.tokens]), [str(i) for i in range(len(e.tokens))])
-                 for e in (ByteLevel(byte_level), Pieces(pieces)))
+def _encoders(byte_level: str, pieces: str) -> tuple[ByteLevel, Pieces]:
+    """Both encoders; one set for each worker process."""
+    return ByteLevel(byte_level), Pieces(pieces)
+
+
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of tokens behind which both lists have covered the same bytes, one for each group."""
+    place_a, place_b = ({end: place for place, end in enumerate(ends.tolist(), 1)} for ends in (ends_a, ends_b))
+    # Dictionaries keep the order in which ends were added, so the shared ones come out sorted.
+    shared = list(filter(place_a.__contains__, place_b))
+    return tuple(np.fromiter(map(place.__getitem__, shared), np.int64, len(shared)) for place in (place_a, place_b))
+
+
+class GroupPrinter:
+    """Writes groups as ``a1,a2|b1;a3|b2,b3``: every id has one text for each mark that can follow it."""
 
+    def __init__(self, size_a: int, size_b: int):
+        self.first_b = 2 * size_a
+        self.texts = [f"{i}{mark}" for size, marks in ((size_a, ",|"), (size_b, ",;")) for i in range(size) for mark in marks]
 
-def align(one: list[int], other: list[int], sizes_one: np.ndarray, sizes_other: np.ndarray) -> list[tuple[int, int]]:
-    """Places behind which both id lists have covered the same bytes: the end of each group."""
-    ends = dict(zip(np.cumsum(sizes_one[one]).tolist(), range(1, len(one) + 1), strict=True))
-    partner = dict(zip(np.cumsum(sizes_other[other]).tolist(), range(1, len(other) + 1), strict=True))
-    return [(ends[k], partner[k]) for k in sorted(ends.keys() & partner.keys())]
+    def write(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> str:
+        shown_a, shown_b = 2 * a, 2 * b + self.first_b
+        shown_a[ends_a - 1] += 1
+        shown_b[ends_b - 1] += 1
+        row = np.empty(len(a) + len(b), np.int64)
+        # Ids of one side follow those that the other side has in earlier groups (for b: in its own, too).
+        row[np.arange(len(a)) + np.repeat(np.append(0, ends_b[:-1]), np.diff(ends_a, prepend=0))] = shown_a
+        row[np.arange(len(b)) + np.repeat(ends_a, np.diff(ends_b, prepend=0))] = shown_b
+        return "".join(map(self.texts.__getitem__, row.tolist()))[:-1]
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_id") -> DataFrame:
@@ -92,27 +126,24 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
     rows are aligned one by one; further columns are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (a, sizes_a, names_a), (b, sizes_b, names_b) = _encoders(byte_level, pieces)
+        a, b = _encoders(byte_level, pieces)
+        sizes_a, sizes_b = (np.array([len(t) for t in e.tokens]) for e in (a, b))
+        printer, none = GroupPrinter(len(a.tokens), len(b.tokens)), np.zeros(0, np.int64)
         for batch in text_slices(batches, most=1 << 20):
-            texts, counts_a, counts_b, groups, pairs = [t or "" for t in batch.column("text").to_pylist()], [], [], [], []
+            texts, rows, pairs = [t or "" for t in batch.column("text").to_pylist()], [], []
             for text, one, other in zip(texts, a.encode(texts), b.encode(texts), strict=True):
                 whole = f" {text}".encode()
-                if not text or b"".join([a.tokens[i] for i in one]) != whole or b"".join([b.tokens[i] for i in other]) != whole:
-                    one, other = [], []
-                shown_a, shown_b = [names_a[i] for i in one], [names_b[i] for i in other]
-                spans, at_a, at_b = [], 0, 0
-                links = align(one, other, sizes_a, sizes_b) if one else []
-                for end_a, end_b in links:
-                    spans.append(f"{','.join(shown_a[at_a:end_a])}|{','.join(shown_b[at_b:end_b])}")
-                    at_a, at_b = end_a, end_b
-                ends = np.array(links, np.int64).reshape(-1, 2) - 1
-                counts_a.append(len(one))
-                counts_b.append(len(other))
-                groups.append(";".join(spans))
-                pairs.append((np.array(one, np.int64)[ends[:, 0]] << 32) + np.array(other, np.int64)[ends[:, 1]])
-            listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32()), pa.array(np.concatenate([[], *pairs]).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(counts_a, pa.int64()), pa.array(counts_b, pa.int64()), pa.array(groups, pa.string()), listed],
-                                             [key, "n_a", "n_b", "groups", "pairs"])
+                if not text or any(b"".join(map(e.tokens.__getitem__, ids)) != whole for e, ids in ((a, one), (b, other))):
+                    rows.append((0, 0, ""))
+                    pairs.append(none)
+                    continue
+                one, other = np.array(one, np.int64), np.array(other, np.int64)
+                ends_a, ends_b = align(np.cumsum(sizes_a[one]), np.cumsum(sizes_b[other]))
+                rows.append((len(one), len(other), printer.write(one, other, ends_a, ends_b)))
+                pairs.append((one[ends_a - 1] << 32) + other[ends_b - 1])
+            listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32()), pa.array(np.concatenate([none, *pairs])))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(key), *columns, listed], [key, "n_a", "n_b", "groups", "pairs"])
 
     kind = docs.schema[key].dataType.simpleString()
     return map_arrow(docs.select(key, "text"), run, f"`{key}` {kind}, n_a long, n_b long, groups string, pairs array<long>")
