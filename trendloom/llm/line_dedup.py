@@ -4,26 +4,28 @@ A text is its sequence of line hashes. A unit is the shortest stretch of lines f
 line on that has at least ``noise`` words. Of all units inside each shortest stretch of
 ``guarantee`` words, the one with the smallest hash is kept as a fingerprint. Two texts
 that share a run of lines with ``guarantee`` words therefore share a fingerprint, though
-only a fraction of the positions is stored. Fingerprints held by an earlier position are
-extended line by line both ways, each step again against all earlier positions; matched
-runs of ``guarantee`` words or more are deleted. Positions meet only in minima by hash, so
-a line that a third of all texts share costs one row for each of them, never pairs.
+only a fraction of the positions is stored. Each fingerprint that occurs twice is extended
+both ways to all shortest runs of ``guarantee`` words around it. A run is deleted if one
+earlier place holds all of it; words before and after a fingerprint that come from two
+different places are never added up. Runs meet only in minima by hash, so a line that a
+third of all texts share costs one row for each of them, never pairs.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm.common import map_arrow, text_slices, texts_as_bytes
 from trendloom.session import checkpointed
 
-FINGERPRINT = ("id {kind}, text_hash long, unit long, first int, last int, words int, "
-               "steps array<struct<key:long,first:int,last:int,words:int>>")
+FINGERPRINT = "id {kind}, text_hash long, unit long, runs array<struct<key:long,first:int,last:int>>"
 
 
 def _digest(*hashes: int | bytes) -> int:
@@ -43,9 +45,11 @@ def _reach(words: list[int], start: int, least: int) -> int:
 
 
 def fingerprints(text: bytes, noise: int, guarantee: int) -> Iterator[tuple]:
-    """Selected units of a text: digest, line range, words, and the steps of both extensions.
+    """Selected units of a text: digest, and (digest, first line, last line) of the runs around them.
 
-    Line numbers count all lines; lines without words belong to no unit.
+    These are the runs of ``guarantee`` words that hold the unit and lose that size without
+    their first or without their last line. All longer runs consist of such ones. Line
+    numbers count all lines; lines without words belong to no unit.
     """
     numbers, hashes, words = [], [], []
     for number, line in enumerate(text.split(b"\n")):
@@ -70,91 +74,87 @@ def fingerprints(text: bytes, noise: int, guarantee: int) -> Iterator[tuple]:
         while last + 1 < len(units) and ends[last + 1] <= stretch:
             last += 1
         chosen.add(min(range(i, last + 1), key=lambda k: (units[k], -k)))
+    before = [0, *accumulate(words)]  # words before each line
     for i in sorted(chosen):
-        steps = []
-        for side, lines in ((b"after", range(ends[i] + 1, len(words))), (b"before", range(i - 1, -1, -1))):
-            key, total = units[i] + (1 << 63), 0
-            for k in lines:
-                if total >= guarantee:
-                    break
-                total += words[k]
-                signed = _digest(side, key, hashes[k])
-                key = signed + (1 << 63)
-                steps.append((signed, min(numbers[k], numbers[i]), max(numbers[k], numbers[ends[i]]), total))
-        yield units[i], numbers[i], numbers[ends[i]], sum(words[i:ends[i] + 1]), steps
+        runs = set()
+        for start in range(i, -1, -1):  # as short as possible from each start
+            end = max(bisect_left(before, before[start] + guarantee), ends[i] + 1)
+            if end <= len(words):
+                runs.add((start, end))
+            if before[ends[i] + 1] - before[start] >= guarantee:
+                break
+        for end in range(ends[i] + 1, len(words) + 1):  # and up to each end
+            start = min(bisect_right(before, before[end] - guarantee) - 1, i)
+            if start >= 0:
+                runs.add((start, end))
+            if before[end] - before[i] >= guarantee:
+                break
+        yield units[i], [(_digest(*hashes[a:b]), numbers[a], numbers[b - 1]) for a, b in sorted(runs)]
 
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", noise: int = 25, guarantee: int = 50) -> DataFrame:
     """Line ranges to delete: ``id``, ``text_hash`` and ``runs`` (first and last line, from 0).
 
-    Earlier means a smaller id, or the same id and a smaller line number. Rows with equal
-    id and text are one document and share a result. Null texts have no lines.
+    Earlier means a smaller id, or the same id and lines that end before the run begins.
+    Rows with equal id and text are one document and share a result. Null texts have no lines.
     """
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("unit", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("words", pa.int32()),
-                            ("steps", pa.list_(pa.struct([("key", pa.int64()), ("first", pa.int32()),
-                                                          ("last", pa.int32()), ("words", pa.int32())])))])
+        run_type = pa.list_(pa.struct([("key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
         for batch in text_slices(batches):
-            rows, owners = [], []
+            owners, units, runs = [], [], []
             for i, text in enumerate(texts_as_bytes(batch)):
-                for unit, first, last, words, steps in fingerprints(text, noise, guarantee):
+                for unit, around in fingerprints(text, noise, guarantee):
                     owners.append(i)
-                    rows.append({"unit": unit, "first": first, "last": last, "words": words, "steps": [
-                        dict(zip(("key", "first", "last", "words"), s, strict=True)) for s in steps]})
-            made = pa.RecordBatch.from_pylist(rows, schema=schema)
+                    units.append(unit)
+                    runs.append([dict(zip(("key", "first", "last"), r, strict=True)) for r in around])
             own = batch.select(["id", "text_hash"]).take(pa.array(owners, pa.int64()))
-            yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), *made.columns], ["id", "text_hash", *schema.names])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(units, pa.int64()), pa.array(runs, run_type)],
+                                             ["id", "text_hash", "unit", "runs"])
 
     prints = checkpointed(map_arrow(docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text"),
                                     run, FINGERPRINT.format(kind=kind)))
-    place = F.struct("id", "first")
-    earliest = prints.groupBy("unit").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    # From here on only fingerprints that occur twice or more.
-    shared = prints.join(earliest, "unit").withColumn("later", ~place.eqNullSafe(F.col("origin")))
-    steps = shared.select("id", "text_hash", "later", F.col("first").alias("unit_first"), F.col("words").alias("unit_words"),
-                          F.col("last").alias("unit_last"), F.explode("steps").alias("s")).select("*", "s.*").drop("s")
-    spot = F.struct("id", "unit_first")
-    held = steps.groupBy("key").agg(F.min(spot).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    extended = (steps.where("later").join(held, "key").where(~spot.eqNullSafe(F.col("origin")))
-                .groupBy("id", "text_hash", "unit_first").agg(
-                    F.min("first").alias("first"), F.max("last").alias("last"),
-                    F.coalesce(F.max(F.when(F.col("first") < F.col("unit_first"), F.col("words"))), F.lit(0)).alias("before"),
-                    F.coalesce(F.max(F.when(F.col("last") > F.col("unit_last"), F.col("words"))), F.lit(0)).alias("after"),
-                    F.max("unit_words").alias("words"))
-                .where(F.col("before") + F.col("after") + F.col("words") >= guarantee)
-                .select("id", "text_hash", "first", "last"))
-    alone = shared.where(F.col("later") & (F.col("words") >= guarantee)).select("id", "text_hash", "first", "last")
-    return extended.union(alone).groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    often = prints.groupBy("unit").count().where("count > 1").drop("count")
+    # Fingerprints close to each other share runs.
+    runs = (prints.join(often, "unit").select("id", "text_hash", F.explode("runs").alias("run"))
+            .select("id", "text_hash", "run.*").distinct())
+    origins = runs.groupBy("key").agg(F.min(F.struct("id", "first", "last")).alias("origin"), F.count("*").alias("n")).where("n > 1")
+    apart = ~F.col("id").eqNullSafe(F.col("origin.id")) | (F.col("first") > F.col("origin.last"))
+    return (runs.join(origins, "key").where(apart).groupBy("id", "text_hash")
+            .agg(F.collect_set(F.struct("first", "last")).alias("runs")))
 
 
 def _marked(docs: DataFrame, key: str, noise: int, guarantee: int) -> DataFrame:
-    """``docs`` with the kept lines of each text in ``_kept_lines``; null where nothing goes."""
-    runs = repeated_runs(docs, key, noise, guarantee).select(
-        F.col("id").alias("_run_id"), F.col("text_hash").alias("_run_hash"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, F.col(key).eqNullSafe(F.col("_run_id")) & (F.xxhash64("text") == F.col("_run_hash")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.exists(
-        F.col("_runs"), lambda r: i.between(r["first"], r["last"])))
-    return joined.withColumn("_kept_lines", F.when(F.col("_runs").isNotNull(), kept)).drop("_run_id", "_run_hash", "_runs")
+    """The rows of ``docs`` in ``doc``, their ``own`` id and text hash, and the lines to keep.
+
+    ``kept_lines`` is null where nothing goes.
+    """
+    runs = repeated_runs(docs, key, noise, guarantee).select(F.struct("id", "text_hash").alias("own"), "runs")
+    rows = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash")).alias("own"), F.struct("*").alias("doc"))
+    kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.exists(
+        F.col("runs"), lambda r: i.between(r["first"], r["last"])))
+    return rows.join(runs, "own", "left").select("own", "doc", F.when(F.col("runs").isNotNull(), kept).alias("kept_lines"))
 
 
 def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", noise: int = 25, guarantee: int = 50) -> DataFrame:
     """``docs`` without the runs of lines that an earlier place holds; all columns stay.
 
     Texts of which nothing is left but blank lines go, as they only repeat others. Texts
-    without repeated runs, null and empty ones included, stay as they are.
+    without repeated runs, null and empty ones included, stay as they are. Of rows that
+    are equal in id and text, one stays.
     """
-    text = F.array_join("_kept_lines", "\n")
-    return (_marked(docs, key, noise, guarantee)
-            .where(F.col("_kept_lines").isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("text", F.coalesce(text, F.col("text"))).select(*docs.columns))
+    text = F.array_join("kept_lines", "\n")
+    copy = F.row_number().over(Window.partitionBy("own").orderBy("own"))
+    return (_marked(docs, key, noise, guarantee).withColumn("copy", copy)
+            .where((F.col("copy") == 1) & (F.col("kept_lines").isNull() | text.rlike(r"[^\x20\x09-\x0D]")))
+            .select(*[F.coalesce(text, "doc.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def line_report(docs: DataFrame, key: str = "doc_id", noise: int = 25, guarantee: int = 50) -> DataFrame:
     """Every document with ``n_lines``, ``n_removed`` and the ``text`` that is left."""
-    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    lines = F.coalesce(F.size(F.split("doc.text", "\n")), F.lit(0))
     return _marked(docs.select(key, "text"), key, noise, guarantee).select(
-        key, F.when(F.col("text").isNull(), 0).otherwise(lines).cast("long").alias("n_lines"),
-        F.when(F.col("_kept_lines").isNull(), 0).otherwise(lines - F.size("_kept_lines")).cast("long").alias("n_removed"),
-        F.coalesce(F.array_join("_kept_lines", "\n"), F.col("text")).alias("text"))
+        F.col("doc")[key].alias(key), F.when(F.col("doc.text").isNull(), 0).otherwise(lines).cast("long").alias("n_lines"),
+        F.when(F.col("kept_lines").isNull(), 0).otherwise(lines - F.size("kept_lines")).cast("long").alias("n_removed"),
+        F.coalesce(F.array_join("kept_lines", "\n"), F.col("doc.text")).alias("text"))
