@@ -15,7 +15,7 @@ import os
 import random
 import zlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, most: int = 400_000):
+        # Read by the library when it first encodes; its threads would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
@@ -103,6 +105,12 @@ class WordEncoder:
         return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for each worker process, which later tasks use again."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 1,
                  key: str = "doc_id") -> DataFrame:
     """Tokenise every text, end it with ``end_id`` and cut what is longer than ``length``.
@@ -111,7 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_i
     little-endian 32-bit values). Null and empty texts give one piece with the end id.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in text_slices(batches):
             rows, parts = [], []
