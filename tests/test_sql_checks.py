@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["posts", "keywords", "sentiment", "tweets", "rollups", "reviews"]
+MODULES = ["posts", "keywords", "sentiment", "tweets", "rollups", "reviews", "loads"]
 # Stream jobs are slower; they run on the smallest folder only.
 STREAMED = {"window_keywords", "window_places", "window_texts", "window_hashtags",
             "arrival_window_hashtags", "window_counts_per_tweet", "tumbling_hourly_counts",

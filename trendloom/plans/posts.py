@@ -527,30 +527,59 @@ def clean_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+QUARANTINE_SCHEMA = StructType([
+    StructField("post_id", LongType()), StructField("raw_created_utc", StringType()),
+    StructField("source_file", StringType())])
+
+
+def _replace_files(new: DataFrame, files: DataFrame, path: str, schema: StructType, parts: list[str]) -> None:
+    """Write ``new`` into the table at ``path`` in place of all rows of the dump files ``files``.
+
+    Spark replaces the partitions that get rows. A partition of these files that no longer
+    gets any is emptied by a marker row without an id, which ``_read`` leaves out.
+    """
+    old = checkpointed(new.sparkSession.read.schema(schema).parquet(path).select(*parts).distinct()
+                       .join(F.broadcast(files), "source_file"))
+    (new.unionByName(old, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where("post_id is not null").select(*schema.names)
+
+
+def read_clean_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The clean posts table below ``out``."""
+    return _read(spark, f"{out}/posts", CLEAN_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rows without a valid time (post_id, raw_created_utc, source_file) of the table below ``out``."""
+    return _read(spark, f"{out}/_quarantine", QUARANTINE_SCHEMA)
+
+
 def write_clean_posts(raw: DataFrame, out: str) -> DataFrame:
     """Add clean posts to the table below ``out``, partitioned by year, month and dump file.
 
-    ``out`` is the job's own table folder. A run replaces only the rows of the
-    dump files it reads, so files can be loaded together, one by one or again,
-    and late rows never push out those of the month's own file. Posts that
-    another file has already brought are left out. Quarantined rows are
-    written beside it under ``_quarantine``, partitioned by dump file, so a
-    rerun replaces the quarantine of the files it re-reads.
+    ``out`` is the job's own table folder. A run replaces all rows of the dump files it
+    reads and no others, so files can be loaded together, one by one, again or corrected,
+    and late rows never push out those of the month's own file. Posts that another file
+    has already brought are left out, whatever their time. Rows without a valid time are
+    written beside the table under ``_quarantine``, partitioned by dump file. Read both
+    with ``read_clean_posts`` and ``read_quarantine``.
     """
     spark = raw.sparkSession
     clean, quarantine = clean_posts(raw)
     ensure_table(spark, f"{out}/posts", CLEAN_SCHEMA)
-    files = raw.select(F.col("source_file").alias("_file")).distinct()
-    loaded = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/posts").select("post_id", "year", "month", "source_file")
-    others = checkpointed(loaded.join(files, F.col("source_file").eqNullSafe(F.col("_file")), "left_anti")
-                          .select("post_id", "year", "month"))
-    clean = clean.join(others, ["post_id", "year", "month"], "left_anti")
-    (clean.repartition("year", "month", "source_file", F.pmod(F.xxhash64("post_id"), F.lit(16))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "source_file").parquet(f"{out}/posts"))
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(f"{out}/_quarantine"))
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/posts").select(*CLEAN_SCHEMA.names)
+    ensure_table(spark, f"{out}/_quarantine", QUARANTINE_SCHEMA)
+    # One row per monthly file.
+    files = checkpointed(raw.where("source_file is not null").select("source_file").distinct())
+    others = checkpointed(read_clean_posts(spark, out).join(F.broadcast(files), "source_file", "left_anti").select("post_id"))
+    clean = clean.join(others, "post_id", "left_anti")
+    _replace_files(clean.repartition("year", "month", "source_file", F.pmod(F.xxhash64("post_id"), F.lit(16))), files,
+                   f"{out}/posts", CLEAN_SCHEMA, ["year", "month", "source_file"])
+    _replace_files(quarantine, files, f"{out}/_quarantine", QUARANTINE_SCHEMA, ["source_file"])
+    return read_clean_posts(spark, out)
 
 
 def ingest_monthly_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from trendloom.functions import text as T
 from trendloom.operators import naive_bayes as NB
-from trendloom.plans.common import job_dir, tables
+from trendloom.operators.mentions import (
+    candidate_names, entity_year_grid, fill_grid, in_community, mentioned, with_post_time,
+)
+from trendloom.plans.common import YEARS, job_dir, tables
+from trendloom.session import checkpointed
 from trendloom.sources.corpus import read_labeled_csv
 
 REVIEW_TIE = "neg"
@@ -265,3 +269,64 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM tr) AS train_rows,
        ((SELECT max(m) FROM pc) / count(te.file_id))::DOUBLE AS majority_rate
 FROM te JOIN pred p ON p.file_id = te.file_id
 """
+
+
+# -- posts judged by a model of labelled texts -------------------------------
+
+def classified_sentiment(posts: DataFrame, labeled: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Share of politics posts naming each candidate that the labelled texts' model finds positive.
+
+    One row per candidate and year, with zero posts where there are none. Each post's words
+    meet one number per word, how much it speaks for the positive label, and are summed.
+    """
+    training = labeled.where(F.col("label").isin(0.0, 1.0)).select(
+        F.col("label").cast("int").alias("label"), T.classifier_words("text").alias("words"))
+    model = checkpointed(NB.train(training, "label", "words", [0, 1]))
+    sign = F.when(F.col("label") == 1, F.col("log_prob")).otherwise(-F.col("log_prob"))
+    prior = model.where("word is null").agg(F.sum(sign)).first()[0]
+    weights = model.where("word is not null").groupBy("word").agg(F.sum(sign).alias("weight"))
+    found = F.filter(mentioned(F.col("body"), candidate_names(candidates)), lambda name: name.isNotNull())
+    named = (with_post_time(posts.where(in_community("politics")).select("body", "created_utc"))
+             .select(F.year("ts").alias("year"), found.alias("names"), T.classifier_words("body").alias("words"))
+             .where((F.size("names") > 0) & F.col("year").between(*YEARS))
+             .withColumn("row", F.monotonically_increasing_id()))
+    judged = (named.select("row", "year", "names", F.explode("words").alias("word")).join(weights, "word", "left")
+              .groupBy("row").agg(F.first("year").alias("year"), F.first("names").alias("names"),
+                                  (F.coalesce(F.sum("weight"), F.lit(0.0)) + prior > 1e-9).alias("good")))
+    counts = judged.select("year", F.explode("names").alias("candidate"), "good").groupBy("candidate", "year").agg(
+        F.count("*").alias("posts"), F.count_if("good").alias("positive"))
+    return fill_grid(counts, entity_year_grid(candidates, *YEARS), ["candidate", "year"], ["posts", "positive"]).withColumn(
+        "share", F.when(F.col("posts") > 0, F.col("positive") / F.col("posts")))
+
+
+def candidate_classified_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly share of positive posts per candidate, as judged by a model of the labelled texts."""
+    return classified_sentiment(*tables(spark, data_dir, "posts", "labeled_posts", "candidates"))
+
+
+CANDIDATE_CLASSIFIED_SENTIMENT_SQL = f"""
+WITH docs AS (
+  SELECT CAST(label AS INTEGER) AS label, {_WORDS_SQL.format(t='text')} AS words
+  FROM labeled_posts WHERE label IN (0, 1)
+), size AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS d1, count(*) FILTER (WHERE label = 0) AS d0 FROM docs
+), weight AS (
+  SELECT word, ln((count(*) FILTER (WHERE label = 1) + 0.5) / (any_value(d1) + 1))
+    - ln((count(*) FILTER (WHERE label = 0) + 0.5) / (any_value(d0) + 1)) AS w
+  FROM (SELECT label, unnest(words) AS word FROM docs), size GROUP BY word
+), named AS (
+  SELECT row_number() OVER () AS id, body, year(make_timestamp(CAST(created_utc AS BIGINT) * 1000000)) AS year
+  FROM posts WHERE subreddit = 'politics' AND regexp_full_match(created_utc, '[0-9]{{1,12}}')
+), judged AS (
+  SELECT id, coalesce(sum(w), 0) + (SELECT ln(d1 + 0.5) - ln(d0 + 0.5) FROM size) > 1e-9 AS good
+  FROM (SELECT id, unnest({_WORDS_SQL.format(t='body')}) AS word FROM named) LEFT JOIN weight USING (word) GROUP BY id
+), hits AS (
+  SELECT c.full_name AS candidate, n.year, j.good
+  FROM named n JOIN judged j USING (id) JOIN (SELECT DISTINCT full_name FROM candidates) c ON contains(n.body, c.full_name)
+), grid AS (
+  SELECT full_name AS candidate, CAST(unnest(range(2007, 2016)) AS INTEGER) AS year FROM (SELECT DISTINCT full_name FROM candidates)
+)
+SELECT g.candidate, g.year, count(h.good) AS posts, count(*) FILTER (WHERE h.good) AS positive,
+  CASE WHEN count(h.good) > 0 THEN count(*) FILTER (WHERE h.good) / count(h.good) END AS share
+FROM grid g LEFT JOIN hits h ON h.candidate = g.candidate AND h.year = g.year GROUP BY g.candidate, g.year
+"""
