@@ -105,7 +105,7 @@ def test_trends_stream_equals_batch_across_restart(spark, sf_small, scratch_dir)
     assert stats.exceptAll(W.window_stats(want)).count() == 0
     top = S.read_top_texts(spark, root)
     assert top.agg(F.max("rank")).first()[0] <= 40
-    snaps = spark.read.text(f"{root}/snapshots")
+    snaps = spark.read.option("recursiveFileLookup", "true").text(f"{root}/trends")
     assert snaps.count() == want.count()
 
 
@@ -116,14 +116,15 @@ def test_late_tweet_rewrites_only_its_windows(spark, scratch_dir):
     writer = S.TrendWriter(scratch_dir, STOP, TERMS, Lexicon([], []))
 
     def snapshot_files():
-        return {os.path.join(folder, f) for folder, _, files in os.walk(f"{scratch_dir}/snapshots")
-                for f in files if f.startswith("part-")}
+        return {(path, os.stat(path).st_ino) for folder, _, files in os.walk(f"{scratch_dir}/trends")
+                for f in files if f.startswith("part-") for path in [os.path.join(folder, f)]}
 
     writer(spark.createDataFrame([*TWEETS_ROWS, later], TWEETS), 0)
     before = snapshot_files()
     writer(spark.createDataFrame([late], TWEETS), 1)
-    fresh = {os.path.dirname(f) for f in snapshot_files() - before}
+    fresh = {os.path.dirname(f) for f, _ in snapshot_files() - before}
     assert len(fresh) == 12 * len(W.KINDS)
+    assert f"{scratch_dir}/trends/keywords/k-{int(at(11, 0).timestamp() * 1000)}" in fresh
     every = W.tracked(spark.createDataFrame([*TWEETS_ROWS, later, late], TWEETS), TERMS)
     want = W.window_counts(W.key_occurrences(every, STOP)).select("kind", "window_end", "key", "n")
     assert sorted(S.read_windows(spark, scratch_dir).collect()) == sorted(want.collect())
@@ -203,7 +204,7 @@ def test_trend_snapshots_feed_the_rollups(spark, sf_small, scratch_dir):
     root = f"{scratch_dir}/out"
     stream = read_tweet_stream(spark, landing)
     run(S.start_trends(stream, root, f"{scratch_dir}/ckpt", STOP, TERMS, Lexicon([], [])))
-    valid, quarantine = split_snapshot_lines(read_snapshot_lines(spark, f"{root}/snapshots"))
+    valid, quarantine = split_snapshot_lines(read_snapshot_lines(spark, f"{root}/trends"))
     windows = S.read_windows(spark, root).select(
         "kind", "window_end", _line_key("key").alias("key"), "n")
     assert quarantine.count() == 0
@@ -213,3 +214,29 @@ def test_trend_snapshots_feed_the_rollups(spark, sf_small, scratch_dir):
 def _line_key(col):
     from trendloom.functions.text import sanitize
     return sanitize(F.col(col), "line")
+
+
+def test_merged_panes_count_every_batch_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "MERGE_EVERY", 3)
+    writer = S.PaneWriter(scratch_dir, STOP, TERMS)
+    batches = [spark.createDataFrame([row], TWEETS) for row in TWEETS_ROWS * 3]
+    for number, batch in enumerate(batches):
+        writer(batch, number)
+        if number % 4 == 2:  # repeated after a failure, once right behind a merge
+            writer(batch, number)
+    want = W.pane_counts(W.key_occurrences(W.tracked(spark.createDataFrame(TWEETS_ROWS * 3, TWEETS), TERMS), STOP))
+    assert sorted(map(tuple, S.read_panes(spark, scratch_dir).select("kind", "key", "pane_end", "n").collect())) == sorted(
+        map(tuple, want.select("kind", "key", "pane_end", "n").collect()))
+    current = S._current_panes(spark, scratch_dir, None).select("day", "merged", "batch").distinct()
+    assert current.groupBy("day").count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_published_windows_replace_earlier_parts(spark, scratch_dir):
+    from trendloom.streaming.publish import publish_snapshots
+    out = f"{scratch_dir}/trends"
+    for lines in (["a\t3", "b\t2", "c\t1"], ["a\t4"]):
+        rows = spark.createDataFrame([("tweets", 5000, line) for line in lines], "kind string, window_ms long, value string")
+        (rows.repartitionByRange(len(lines), "value").write.mode("overwrite").partitionBy("kind", "window_ms")
+         .text(f"{scratch_dir}/staged"))
+        publish_snapshots(spark, f"{scratch_dir}/staged", out)
+        assert sorted(r[0] for r in spark.read.text(f"{out}/tweets/t-5000").collect()) == lines

@@ -394,7 +394,7 @@ def stream_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     count-weighted score of its top texts, and its first ten keywords and hashtags.
     """
     root = run_trends(spark, data_dir, "stream_rollup_report")
-    valid, _ = split_snapshot_lines(read_snapshot_lines(spark, f"{root}/snapshots"))
+    valid, _ = split_snapshot_lines(read_snapshot_lines(spark, f"{root}/trends"))
     # Keys that differ only in their line breaks are one key in the files.
     hours = (valid.groupBy(F.col("window_end").alias("hour"), "kind", "key")
              .agg(F.sum("n").cast("bigint").alias("n")))

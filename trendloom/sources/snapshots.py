@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.text import _SPACE_CLASS
 
-# Snapshot paths: trends/<kind>/<letter>-<epoch ms>/part-NNNNN, or the
-# partitioned layout the trends job writes: kind=<kind>/.../window_ms=<ms>/part-*.
-_KIND = r"trends/([^/]+)/"
+# Snapshot paths: trends/<kind>/<letter>-<epoch ms>/part-NNNNN, as the trends job
+# writes them, or a partitioned layout: kind=<kind>/.../window_ms=<ms>/part-*.
+_KIND = r"^.*trends/([^/]+)/"
 _WINDOW_MS = r"trends/[^/]+/[A-Za-z]-([0-9]+)(?:/|\z)"
 _KIND_PART = r"(?:^|/)kind=([^/]+)/"
 _WINDOW_PART = r"/window_ms=([0-9]+)(?:/|\z)"

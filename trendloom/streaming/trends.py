@@ -1,13 +1,18 @@
 """The streaming trends job and its building block, the pane stream.
 
 Each micro-batch is aggregated on its own (no state store): its occurrence
-counts per one-hour pane are written under ``panes/day=<date>/batch=<id>``
+counts per one-hour pane are written under ``panes/day=<date>/merged=0/batch=<id>``
 with dynamic partition overwrite. A micro-batch that is replayed after a
 failure rewrites exactly its own partitions, and the checkpoint records
 which input files each batch consumed, so every row counts once however
 late it arrives. Window results are sums over pane partials; a batch
 recomputes the windows of the days it touched, reading only the pane
 folders of those days and the day before.
+
+Every ``MERGE_EVERY`` batches, the partials of each day are added up into one folder,
+``merged=1/batch=<id>``, which stands for all batches up to that id. Readers take a day's
+latest such folder and the batches after it, so a merge that fails halfway or is repeated
+counts nothing twice. The files it replaces are no longer read and can be deleted.
 """
 
 from __future__ import annotations
@@ -24,12 +29,13 @@ from pyspark.sql.types import (
 from trendloom.functions.lexicon import Lexicon
 from trendloom.functions.text import sanitize
 from trendloom.operators import windows as W
+from trendloom.streaming.publish import publish_snapshots
 from trendloom.streaming.sources import ensure_table
 
 PANE_SCHEMA = StructType([
     StructField("kind", StringType()), StructField("key", StringType()),
     StructField("pane_end", TimestampType()), StructField("n", LongType()),
-    StructField("day", DateType()), StructField("batch", LongType())])
+    StructField("day", DateType()), StructField("merged", IntegerType()), StructField("batch", LongType())])
 
 WINDOW_SCHEMA = StructType([
     StructField("kind", StringType()), StructField("window_end", TimestampType()),
@@ -44,6 +50,9 @@ TOP_TEXTS_SCHEMA = StructType([
     StructField("text", StringType()), StructField("n", LongType()),
     StructField("score", DoubleType()), StructField("day", DateType())])
 
+# Batches after which a day's partial counts are merged.
+MERGE_EVERY = 24
+
 # Snapshot lines that one task sorts and writes.
 LINES_PER_TASK = 1_000_000
 
@@ -61,21 +70,21 @@ class PaneWriter:
         self.root, self.stop, self.terms = root, stop, list(terms)
         self.weight, self.time_col, self.kinds = weight, time_col, list(kinds)
 
-    @property
-    def panes_path(self) -> str:
-        return f"{self.root}/panes"
-
     def batch_panes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         occ = W.key_occurrences(W.tracked(batch, self.terms), self.stop, self.weight,
                                 self.time_col, self.kinds)
         return (W.pane_counts(occ, self.time_col)
                 .withColumn("day", _day("pane_end"))
+                .withColumn("merged", F.lit(0))
                 .withColumn("batch", F.lit(batch_id).cast("bigint")))
 
+    def write_panes(self, panes: DataFrame, batch_id: int) -> None:
+        _write_panes(panes, self.root)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merge_panes(panes.sparkSession, self.root, batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        panes = self.batch_panes(batch, batch_id)
-        (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch").parquet(self.panes_path))
+        self.write_panes(self.batch_panes(batch, batch_id), batch_id)
 
 
 def touched_windows(pane_ends: Iterable[int], window_panes: int) -> list[int]:
@@ -87,15 +96,39 @@ def _utc_day(seconds: int) -> date:
     return date(1970, 1, 1) + timedelta(days=seconds // 86400)
 
 
-def read_panes(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
-    """Merged pane counts (kind, key, pane_end, n), optionally of some days only.
+def _write_panes(panes: DataFrame, root: str) -> None:
+    (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "merged", "batch").parquet(f"{root}/panes"))
+
 
-    The filter is on the partition column, so only those folders are read.
+def _current_panes(spark: SparkSession, root: str, days: Iterable[date] | None) -> DataFrame:
+    """Pane partials that count: each day's latest merged folder, and the batches after it.
+
+    All filters are on partition columns, so only those folders are read.
     """
     panes = spark.read.schema(PANE_SCHEMA).parquet(f"{root}/panes")
     if days is not None:
         panes = panes.where(F.col("day").isin(sorted(days)))
-    return panes.groupBy("kind", "key", "pane_end").agg(F.sum("n").cast("bigint").alias("n"))
+    # One number per day.
+    merged = panes.where("merged = 1").groupBy("day").agg(F.max("batch")).collect()
+    if not merged:
+        return panes
+    until = F.coalesce(F.try_element_at(F.create_map(*[F.lit(v) for row in merged for v in row]), F.col("day")), F.lit(-1))
+    return panes.where(F.when(F.col("merged") == 1, F.col("batch") == until).otherwise(F.col("batch") > until))
+
+
+def read_panes(spark: SparkSession, root: str, days: Iterable[date] | None = None) -> DataFrame:
+    """Pane counts (kind, key, pane_end, n) over all batches, optionally of some days only."""
+    return _current_panes(spark, root, days).groupBy("kind", "key", "pane_end").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def merge_panes(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Add up the partials of all days that have several, up to and with batch ``batch_id``."""
+    folders = _current_panes(spark, root, None).groupBy("day").agg(F.count_distinct("merged", "batch").alias("n"))
+    days = [r[0] for r in folders.where("n > 1").select("day").collect()]
+    if days:
+        _write_panes(read_panes(spark, root, days).withColumn("day", _day("pane_end")).withColumn("merged", F.lit(1))
+                     .withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("day"), root)
 
 
 def start_pane_stream(tweets: DataFrame, root: str, checkpoint: str, stop: Sequence[str],
@@ -129,8 +162,7 @@ class TrendWriter(PaneWriter):
         spark = batch.sparkSession
         panes = self.batch_panes(batch, batch_id).persist()
         try:
-            (panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch").parquet(self.panes_path))
+            self.write_panes(panes, batch_id)
             # One number per hour that the batch has tweets of.
             hours = [r[0] for r in panes.select(F.unix_timestamp("pane_end")).distinct().collect()]
             if not hours:
@@ -153,7 +185,7 @@ class TrendWriter(PaneWriter):
         dyn = {"partitionOverwriteMode": "dynamic"}
         (counts.select("kind", "window_end", "key", "n", "day").write.mode("overwrite")
          .options(**dyn).partitionBy("day").parquet(f"{self.root}/windows"))
-        # Snapshot lines 'key<TAB>n' per kind, day and window, count descending;
+        # Snapshot lines 'key<TAB>n' per kind and window, count descending;
         # line breaks inside keys become spaces so each key stays on one line.
         # A range partitioning on the sort key spreads a huge window over many
         # ordered part files, and the snapshot folders over many tasks. Its
@@ -162,13 +194,14 @@ class TrendWriter(PaneWriter):
         # execution does not merge it back into one task writing every folder.
         line_key = sanitize(F.col("key"), "line")
         changed = counts.where(F.unix_timestamp("window_end").isin(touched))
-        snap = changed.select("kind", "day", F.unix_millis("window_end").alias("window_ms"), "n",
+        snap = changed.select("kind", F.unix_millis("window_end").alias("window_ms"), "n",
                               F.concat_ws("\t", line_key, F.col("n").cast("string")).alias("value"))
-        order = [F.col("kind"), F.col("day"), F.col("window_ms"), F.desc("n"), F.col("value")]
+        order = [F.col("kind"), F.col("window_ms"), F.desc("n"), F.col("value")]
         tasks = 1 + max(len(W.KINDS) * len(touched) // 32, changed.count() // LINES_PER_TASK)
         (snap.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-         .select("kind", "day", "window_ms", "value").write.mode("overwrite").options(**dyn)
-         .partitionBy("kind", "day", "window_ms").text(f"{self.root}/snapshots"))
+         .select("kind", "window_ms", "value").write.mode("overwrite")
+         .partitionBy("kind", "window_ms").text(f"{self.root}/_finished"))
+        publish_snapshots(counts.sparkSession, f"{self.root}/_finished", f"{self.root}/trends")
         (W.window_stats(counts).withColumn("day", _day("window_end"))
          .write.mode("overwrite").options(**dyn).partitionBy("day").parquet(f"{self.root}/stats"))
         top = W.top_texts(counts, self.top)
@@ -184,7 +217,7 @@ def start_trends(tweets: DataFrame, root: str, checkpoint: str, stop: Sequence[s
     """Start the trends job over a streaming tweets DataFrame.
 
     Outputs below ``root``: ``panes``, ``windows`` (kind, window_end, key, n),
-    ``snapshots`` (TSV, kind=/day=/window_ms= folders), ``stats`` and ``top_texts``.
+    ``trends`` (TSV snapshots, in folders like ``keywords/k-<end in ms>``), ``stats`` and ``top_texts``.
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
     processes what is available and stops.
     """
