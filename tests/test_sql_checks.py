@@ -6,12 +6,12 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["posts", "keywords", "sentiment", "tweets", "rollups", "reviews", "loads"]
+MODULES = ["posts", "keywords", "sentiment", "tweets", "rollups", "reviews", "loads", "audience", "events"]
 # Stream jobs are slower; they run on the smallest folder only.
 STREAMED = {"window_keywords", "window_places", "window_texts", "window_hashtags",
             "arrival_window_hashtags", "window_counts_per_tweet", "tumbling_hourly_counts",
             "top_texts_scored", "trend_stream", "archive_tweet_stream", "dedup_tweet_stream",
-            "late_tweet_monitor", "window_places_per_tweet"}
+            "late_tweet_monitor", "window_places_per_tweet", "live_event_sentiment"}
 
 
 def _cases():

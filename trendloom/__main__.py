@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import argparse
 
-from trendloom.plans import keywords, pos, posts, reviews, rollups, sentiment, tweets
+from trendloom.plans import audience, events, keywords, loads, pos, posts, reviews, rollups, sentiment, tweets
 from trendloom.session import build_session
 
-MODULES = (posts, keywords, pos, sentiment, tweets, rollups, reviews)
+MODULES = (posts, keywords, pos, sentiment, tweets, rollups, reviews, loads, audience, events)
 
 
 def jobs() -> dict:
