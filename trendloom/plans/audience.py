@@ -99,8 +99,10 @@ def recommend_communities(posts: DataFrame, k: int = 5) -> DataFrame:
         posts.where(is_user() & F.col("subreddit").isNotNull())
         .groupBy("author").agg(F.sort_array(F.collect_set("subreddit")).alias("communities"))
         .withColumn("profile", F.sha2(F.to_json("communities"), 256)))
+    # A stated number of partitions: the sets are few bytes, but each becomes many pairs.
+    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     profiles = checkpointed(users.groupBy("profile").agg(
-        F.first("communities").alias("communities"), F.count("*").alias("users")))
+        F.first("communities").alias("communities"), F.count("*").alias("users")).repartition(tasks, "profile"))
     joined = profiles.select("profile", F.explode("communities").alias("community"))
     offered = joined.join(similar_communities(profiles), "community").select(
         "profile", F.col("other").alias("subreddit"), "similarity", F.lit(False).alias("known"))
