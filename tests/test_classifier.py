@@ -85,3 +85,13 @@ def test_batch_tagger(spark):
     df = spark.createDataFrame([("a b",)], "text string")
     out = batch_tagger(df, "text", lambda: (lambda t: [(w, "NN") for w in t.split()])).first()
     assert [(p.token, p.tag) for p in out.pos] == [("a", "NN"), ("b", "NN")]
+
+
+def test_split_by_hash_is_stable_and_keeps_copies_together(spark):
+    docs = spark.range(8000).selectExpr("id", "if(id % 50 = 0, null, concat('text ', id div 2)) AS text")
+    whole = {r.id: (r.text, r.split) for r in NB.split_by_hash(docs, ["text"]).collect()}
+    part = {r.id: (r.text, r.split) for r in NB.split_by_hash(docs.where("id % 3 = 0").repartition(5), ["text"]).collect()}
+    assert all(whole[i] == row for i, row in part.items())
+    assert len(set(whole.values())) == len({text for text, _ in whole.values()})
+    assert 0.72 < sum(split == "train" for _, split in whole.values()) / len(whole) < 0.78
+    assert "Exchange" not in NB.split_by_hash(docs, ["text"])._jdf.queryExecution().executedPlan().toString()

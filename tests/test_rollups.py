@@ -118,6 +118,25 @@ def test_snapshot_and_log_files_round_trip(spark, scratch_dir):
     assert R.parsed_log(read).count() == 3
 
 
+def test_one_log_read_in_many_splits(spark, scratch_dir):
+    texts = {"a.log": [f"line {i} " + "x" * (i % 90) for i in range(3000)] + ["", "last"], "b.log": ["", "one", ""], "c.log": []}
+    for name, lines in texts.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as out:
+            out.write("".join(line + ("\r\n" if i % 7 == 0 else "\n") for i, line in enumerate(lines)))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "4096")
+        rows = read_log_lines(spark, scratch_dir).collect()
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 20
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for name, lines in texts.items():
+        assert [r.line for r in sorted((r for r in rows if r.file_path.endswith(name)), key=lambda r: r.line_no)] == lines
+        assert sorted(r.line_no for r in rows if r.file_path.endswith(name)) == list(range(1, len(lines) + 1))
+
+
 def test_hour_reports_on_small_tables(spark, sf_small):
     peak = R.peak_hours(spark, sf_small).orderBy("rank").collect()
     assert [r.rank for r in peak] == list(range(1, len(peak) + 1))

@@ -44,6 +44,19 @@ def split_by_order(docs: DataFrame, category: str, order: list[Column],
             .drop("_pos", "_m"))
 
 
+def split_by_hash(docs: DataFrame, keys: list[str], train_fraction: tuple[int, int] = (3, 4)) -> DataFrame:
+    """Add split = 'train' for about a/b of the rows, chosen by a hash of their ``keys``, else 'test'.
+
+    Needs no sort and no shuffle. A row keeps its side when others come or go, and rows with
+    equal keys are on the same side: split by the text to keep its copies out of the test.
+    Null keys count as a value of their own. For exact shares use ``split_by_order``.
+    """
+    a, b = train_fraction
+    # A hash skips nulls, so each key goes with whether it is there.
+    place = F.pmod(F.xxhash64(*[c for key in keys for c in (F.col(key), F.col(key).isNull())]), F.lit(1_000_003))
+    return docs.withColumn("split", F.when(place * b < 1_000_003 * a, F.lit("train")).otherwise(F.lit("test")))
+
+
 def categories_of(docs: DataFrame, category: str) -> list:
     """The distinct categories, after a check that there are few of them."""
     rows = bounded_rows(docs.select(category).where(F.col(category).isNotNull()).distinct(),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.text import _SPACE_CLASS
+from trendloom.session import checkpointed
 
 # Snapshot paths: trends/<kind>/<letter>-<epoch ms>/part-NNNNN, as the trends job
 # writes them, or a partitioned layout: kind=<kind>/.../window_ms=<ms>/part-*.
@@ -96,13 +97,16 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
 def read_log_lines(spark: SparkSession, paths) -> DataFrame:
     """(file_path, line_no, line) of log files, numbered from 1 within each file.
 
-    Each file is read whole as one row and split on line breaks, so the
-    numbering needs no ordering across tasks; rotate logs so that no single
-    file outgrows one task's memory.
+    A large file is read in several splits by as many tasks. A line's number is its place
+    within its split plus the lines of the splits before it, so only one row for each split
+    is brought together. The lines are checkpointed, which keeps their places fixed when
+    a task is repeated. Lines end with a line feed, with or without a carriage return.
     """
-    whole = spark.read.text(paths, wholetext=True)
-    # The line break ending the last line does not start another line.
-    body = F.regexp_replace("value", r"\r?\n\z", "")
-    return whole.select(F.col("_metadata.file_path").alias("file_path"),
-                        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = checkpointed(spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", r"\r\z", "").alias("line")))
+    splits = lines.groupBy("file_path", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_path", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(splits, ["file_path", "_split"]).select(
+        "file_path", (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"), "line")
