@@ -95,3 +95,13 @@ def test_split_by_hash_is_stable_and_keeps_copies_together(spark):
     assert len(set(whole.values())) == len({text for text, _ in whole.values()})
     assert 0.72 < sum(split == "train" for _, split in whole.values()) / len(whole) < 0.78
     assert "Exchange" not in NB.split_by_hash(docs, ["text"])._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scores_that_differ_by_rounding_are_equal(spark):
+    model = spark.createDataFrame(
+        [("pos", None, 1, 0.0), ("neg", None, 1, 0.0), ("pos", "a", 1, -0.6), ("neg", "a", 1, -0.6000000000000001),
+         ("pos", "b", 1, -0.5), ("neg", "b", 1, -0.6)], "category string, word string, docs long, log_prob double")
+    rows = spark.createDataFrame([(1, ["a"]), (2, ["b"]), (3, [])], "id int, words array<string>")
+    for tie in ("neg", "pos"):
+        got = dict(NB.predict(rows, model, "id", "category", "words", ["neg", "pos"], tie).collect())
+        assert got == {1: tie, 2: "pos", 3: tie}

@@ -1,5 +1,9 @@
 """Post jobs on small hand-built tables: time rules, mentions, repeats, communities."""
 
+import glob
+from datetime import datetime, timezone
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +111,25 @@ def test_ingest_rerun_gives_same_table(spark, posts, scratch_dir):
     n1 = sorted(map(tuple, first.collect()))
     second = P.write_clean_posts(posts, scratch_dir)
     assert sorted(map(tuple, second.collect())) == n1
+
+
+def test_a_period_of_the_export_skips_files(spark, sf_mid, scratch_dir):
+    path, start, end = f"{scratch_dir}/politics", datetime(2012, 3, 1), datetime(2012, 4, 1, tzinfo=timezone.utc)
+    everything = P.write_politics_subset(spark.read.parquet(f"{sf_mid}/posts.parquet").repartition(4), path)
+    part = P.read_politics_subset(spark, path, start, end)
+    lo, hi = (int(t.replace(tzinfo=timezone.utc).timestamp()) for t in (start, end))
+    want = everything.where(f"created_utc >= {lo} and created_utc < {hi}")
+    assert part.count() == want.count() > 0 and part.exceptAll(want).count() == 0
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = P.read_politics_subset(spark, path, start, end)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    assert f"GreaterThanOrEqual(created_utc,{lo})" in plan and f"LessThan(created_utc,{hi})" in plan
+    assert "PartitionFilters: [isnotnull(year" in plan
+    spans = []
+    for file in glob.glob(f"{path}/year=*[0-9]/*.parquet"):
+        meta = pq.read_metadata(file)
+        stats = [meta.row_group(g).column(3).statistics for g in range(meta.num_row_groups)]
+        spans.append((min(s.min for s in stats), max(s.max for s in stats)))
+    spans.sort()
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))

@@ -11,7 +11,7 @@ MODULES = ["posts", "keywords", "sentiment", "tweets", "rollups", "reviews", "lo
 STREAMED = {"window_keywords", "window_places", "window_texts", "window_hashtags",
             "arrival_window_hashtags", "window_counts_per_tweet", "tumbling_hourly_counts",
             "top_texts_scored", "trend_stream", "archive_tweet_stream", "dedup_tweet_stream",
-            "late_tweet_monitor", "window_places_per_tweet", "live_event_sentiment"}
+            "late_tweet_monitor", "window_places_per_tweet", "final_window_counts", "live_event_sentiment"}
 
 
 def _cases():

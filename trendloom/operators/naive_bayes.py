@@ -25,6 +25,9 @@ from trendloom.operators.sequence import rank_within_groups
 
 MAX_CATEGORIES = 1_000
 
+# Scores this close differ only by the order in which their logarithms were added.
+EQUAL_SCORES = 1e-9
+
 
 def split_by_order(docs: DataFrame, category: str, order: list[Column],
                    train_fraction: tuple[int, int] = (3, 4)) -> DataFrame:
@@ -113,10 +116,16 @@ def score(docs: DataFrame, model: DataFrame, key: str, category: str, words: str
 
 def predict(docs: DataFrame, model: DataFrame, key: str, category: str, words: str,
             categories: list, tie) -> DataFrame:
-    """(key, predicted): the best-scoring category; ``tie`` wins equal scores."""
+    """(key, predicted): the best-scoring category; ``tie`` wins equal scores.
+
+    Logarithms are added in any order, so scores within ``EQUAL_SCORES`` count as equal.
+    """
     scores = score(docs, model, key, category, words, categories)
-    best = F.max_by(category, F.struct(F.col("score"), (F.col(category) == F.lit(tie))))
-    return scores.groupBy(key).agg(best.alias("predicted"))
+    best = scores.groupBy(key).agg(
+        F.max_by(category, F.struct("score", category)).alias("best"), F.max("score").alias("score"),
+        F.max(F.when(F.col(category) == F.lit(tie), F.col("score"))).alias("tie_score"))
+    ties = F.col("tie_score") >= F.col("score") - EQUAL_SCORES
+    return best.select(key, F.when(ties, F.lit(tie)).otherwise(F.col("best")).alias("predicted"))
 
 
 def informative_words(model: DataFrame, category: str, k: int, tie) -> DataFrame:

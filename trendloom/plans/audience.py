@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.mentions import tag_listed_names
 from trendloom.operators.ranking import top_k_per_group
 from trendloom.plans.common import YEARS, tables
 from trendloom.plans.posts import _SECS, _TS, politics_mentions
@@ -135,3 +136,31 @@ SELECT author, CAST(row_number() OVER (PARTITION BY author ORDER BY score DESC,
   subreddit, score
 FROM scored WHERE score > 0 QUALIFY rank <= 5
 """
+
+
+# -- communities that speak of each other ------------------------------------
+
+def references(posts: DataFrame) -> DataFrame:
+    """(subreddit, named, posts): distinct posts of a community that name another one as a whole word.
+
+    The names are those of all communities in ``posts``, so their number grows with it.
+    """
+    texts = posts.where(F.col("subreddit").isNotNull()).select("subreddit", "post_id", "body")
+    found = tag_listed_names(texts, posts.select("subreddit"), "body", "named", whole_words=True)
+    return (found.where(F.col("named") != F.col("subreddit")).select("subreddit", "named", "post_id").distinct()
+            .groupBy("subreddit", "named").agg(F.count("post_id").alias("posts")).where("posts > 0"))
+
+
+def community_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities name which others, and in how many posts."""
+    (posts,) = tables(spark, data_dir, "posts")
+    return references(posts)
+
+
+COMMUNITY_REFERENCES_SQL = """
+WITH names AS (SELECT DISTINCT subreddit AS named FROM posts WHERE subreddit <> '')
+SELECT subreddit, named, count(DISTINCT post_id) AS posts
+FROM posts JOIN names ON subreddit <> named AND strpos(body, named) > 0
+  AND regexp_matches(body, '(^|[^A-Za-z0-9_])' || regexp_escape(named) || '($|[^A-Za-z0-9_])')
+GROUP BY ALL HAVING count(DISTINCT post_id) > 0
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -266,15 +269,37 @@ SUBSET_SCHEMA = StructType([StructField("post_id", LongType()),
 def write_politics_subset(posts: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the politics rows partitioned by year, with a numeric time.
 
-    created_utc is stored as a bigint, so range filters on it push down to
-    Parquet statistics; untimed rows land in the null-year partition.
+    Files hold separate stretches of time, sorted, with the time as a bigint: a filter on
+    created_utc skips files and row groups by their Parquet statistics. Untimed rows land in
+    the null-year partition. ``read_politics_subset`` reads a period back.
     """
     subset = (posts.where(in_community("politics"))
               .select("post_id", "author", "body",
                       epoch_seconds("created_utc").alias("created_utc"))
               .withColumn("year", F.year(F.timestamp_seconds("created_utc"))))
-    subset.write.mode(mode).partitionBy("year").parquet(path)
-    return posts.sparkSession.read.schema(SUBSET_SCHEMA).parquet(path)
+    (subset.repartitionByRange("year", "created_utc").sortWithinPartitions("year", "created_utc")
+     .write.mode(mode).partitionBy("year").parquet(path))
+    return read_politics_subset(posts.sparkSession, path)
+
+
+def read_politics_subset(spark: SparkSession, path: str, start: datetime | None = None,
+                         end: datetime | None = None) -> DataFrame:
+    """The exported politics rows, or those with start <= time < end (UTC where no zone is given).
+
+    Only the years of the period are listed, and only files and row groups that reach into it are read.
+    """
+    rows = spark.read.schema(SUBSET_SCHEMA).parquet(path)
+    if start is not None:
+        start = _as_utc(start)
+        rows = rows.where((F.col("year") >= start.year) & (F.col("created_utc") >= math.ceil(start.timestamp())))
+    if end is not None:
+        end = _as_utc(end)
+        rows = rows.where((F.col("year") <= end.year) & (F.col("created_utc") < math.ceil(end.timestamp())))
+    return rows
+
+
+def _as_utc(moment: datetime) -> datetime:
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def politics_subset_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from trendloom.operators.keywords import stopwords
 from trendloom.operators.mentions import candidate_names, tag_mentions
 from trendloom.plans.common import SEARCH_TERMS, job_dir, tables
 from trendloom.streaming import archive as A
+from trendloom.streaming import closed as C
 from trendloom.streaming import trends as S
 from trendloom.streaming.sources import read_tweet_stream, run
 
@@ -236,6 +237,22 @@ WINDOW_HASHTAGS_SQL = _kind_sql("hashtags", "tag")
 ARRIVAL_WINDOW_HASHTAGS_SQL = _kind_sql("hashtags", "tag", "received_at")
 
 
+def final_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding-window counts of the four kinds, each window published once, an hour after its end."""
+    stop = _tweet_stop_words(spark, data_dir)
+    root = job_dir(spark, "final_window_counts")
+    tweets = W.tracked(read_tweet_stream(spark, data_dir, glob="tweets.parquet"), SEARCH_TERMS)
+    run(C.start_closed_windows(W.key_occurrences(tweets, stop), root, f"{root}/_checkpoint"))
+    return C.read_closed_windows(spark, root)
+
+
+# The tweets come as one batch, so none is late, and the last hours stay open.
+FINAL_WINDOW_COUNTS_SQL = f"""{_windows_sql()}
+SELECT kind, window_end, key, n FROM cnt
+WHERE window_end <= (SELECT date_trunc('milliseconds', max(t)) - INTERVAL 1 HOUR FROM occ)
+"""
+
+
 def window_counts_per_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window counts of the four kinds, each tracked tweet counted once."""
     panes = stream_panes(spark, data_dir, "window_counts_per_tweet", W.KINDS, weight="tweet")
