@@ -18,6 +18,7 @@ from trendloom.operators.ranking import top_k, top_k_per_group
 from trendloom.operators.sequence import carry_forward, rank_within_groups
 from trendloom.plans.common import job_dir, tables
 from trendloom.plans.tweets import run_trends
+from trendloom.session import checkpointed
 from trendloom.sources.snapshots import (
     classify_log_lines, read_snapshot_lines, snapshot_hours, split_snapshot_lines,
 )
@@ -263,7 +264,8 @@ def peak_hours(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The busiest hours with volume, sentiment and their top keywords and hashtags."""
     lines, report = tables(spark, data_dir, "snapshot_lines", "report_lines")
     valid, _ = split_snapshot_lines(lines)
-    hours = snapshot_hours(valid)
+    # Kept, so that the lines are parsed once for the volume and the lists.
+    hours = checkpointed(snapshot_hours(valid))
     sentiment = hourly_sentiment_of(parsed_log(report))
     return peak_hours_of(hours, sentiment, n)
 
@@ -282,16 +284,16 @@ def most_positive_hours(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     """The hours of highest sentiment with their top keywords and hashtags."""
     lines, report = tables(spark, data_dir, "snapshot_lines", "report_lines")
     valid, _ = split_snapshot_lines(lines)
-    return extreme_hours_of(snapshot_hours(valid), hourly_sentiment_of(parsed_log(report)), n,
-                            highest=True)
+    sentiment = checkpointed(hourly_sentiment_of(parsed_log(report)))
+    return extreme_hours_of(snapshot_hours(valid), sentiment, n, highest=True)
 
 
 def most_negative_hours(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The hours of lowest sentiment, worst first, with their top keywords and hashtags."""
     lines, report = tables(spark, data_dir, "snapshot_lines", "report_lines")
     valid, _ = split_snapshot_lines(lines)
-    return extreme_hours_of(snapshot_hours(valid), hourly_sentiment_of(parsed_log(report)), n,
-                            highest=False)
+    sentiment = checkpointed(hourly_sentiment_of(parsed_log(report)))
+    return extreme_hours_of(snapshot_hours(valid), sentiment, n, highest=False)
 
 
 def _label_sql(h: str) -> str:

@@ -15,6 +15,7 @@ from trendloom.operators.mentions import (
 from trendloom.operators.ranking import slice_rows
 from trendloom.plans.common import TARGET, YEARS, export_csv, job_dir, tables
 from trendloom.plans.posts import politics_mentions
+from trendloom.session import checkpointed
 
 # DuckDB helpers: the lexicon as two lists and the score of a text.
 _LEX_SQL = """lex AS (
@@ -117,7 +118,8 @@ def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     post_id, and returns the scored rows.
     """
     posts, words = tables(spark, data_dir, "posts", "sentiment_words")
-    scored = timeline(posts, Lexicon.from_table(words))
+    # Kept, so that both tables and the result come from one pass over the posts.
+    scored = checkpointed(timeline(posts, Lexicon.from_table(words)))
     out = job_dir(spark, "sentiment_timeline")
     ordered = scored.orderBy("ts", "post_id")
     ordered.select("ts", "body", "score").write.mode("errorifexists").parquet(f"{out}/with_body")
