@@ -115,13 +115,14 @@ PRIOR = {GOOD: (0.2, 0.1), BAD: (0.002, 0.25), ABSTAIN: (0.798, 0.65)}
 
 
 def weigh_rules(votes: DataFrame, names: list[str], rounds: int = 30,
-                good_share: float = 0.85, trust: float = 1.0) -> tuple[float, dict[str, dict[int, float]]]:
+                good_share: float = 0.85, trust: float = 0.02) -> tuple[float, dict[str, dict[int, float]]]:
     """Estimate the share of good texts and what each rule's votes are worth.
 
     Starts from ``PRIOR``, which counts throughout as much as ``trust`` times the rows of
-    either class: so a rule keeps its meaning even where another kind of junk is more
-    common. Every round weighs the vote patterns by the posterior of the last. Returns the
-    log odds of a good text and those of every vote. Without rows the prior stands.
+    either class: enough to steady votes that hardly occur, while the texts decide what the
+    others are worth, in small tables and large ones alike. Every round weighs the vote
+    patterns by the posterior of the last. Returns the log odds of a good text and those of
+    every vote. Without rows the prior stands.
     """
     patterns = checkpointed(votes.groupBy(*(f"vote_{n}" for n in names)).count().coalesce(1))
     odds = math.log(good_share / (1 - good_share))
