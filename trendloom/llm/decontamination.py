@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.common import map_arrow, text_slices, texts_as_bytes
 
-#: Benchmark text, in characters, that is sent to the executors at once.
-BLOCK_CHARS = 50_000_000
+#: Benchmark text, in characters, that is sent to the executors at once. Every character
+#: takes about 100 bytes in each Python worker.
+BLOCK_CHARS = 4_000_000
 
 #: Keeps digits, letters and all of non-ASCII; lower-cases A-Z; the rest parts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
