@@ -1,13 +1,15 @@
 """Snapshot and log parsing, carry-forward, distributed ranking and hourly reports."""
 
 import datetime as dt
+import glob
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trendloom.operators.sequence import carry_forward, rank_within_groups
 from trendloom.plans import rollups as R
-from trendloom.schemas import REPORT_LINES, SNAPSHOT_LINES
+from trendloom.schemas import REPORT_LINES, SNAPSHOT_LINES, TABLES
 from trendloom.sources.snapshots import (
     classify_log_lines, read_log_lines, read_snapshot_lines, snapshot_hours, split_snapshot_lines,
 )
@@ -144,3 +146,22 @@ def test_hour_reports_on_small_tables(spark, sf_small):
     assert all(r.keywords == sorted(r.keywords, key=lambda s: (-s.n, s.key)) for r in peak)
     worst = R.most_negative_hours(spark, sf_small).orderBy("rank").collect()
     assert [r.sentiment for r in worst] == sorted(r.sentiment for r in worst)
+
+
+def test_report_of_a_stream_from_a_folder_of_files_or_one_file(spark, scratch_dir):
+    at = dt.datetime(2016, 4, 14, 10, 15)
+    # Made-up tweets.
+    rows = [(i, at, at, text, None, "en") for i, text in enumerate(["vale rally #vote", "Vale rally #vote", "cats #vote"])]
+    for name, tweets in (("folder", rows), ("untracked", rows[2:])):
+        spark.createDataFrame(tweets, TABLES["tweets"]).repartition(2).write.parquet(f"{scratch_dir}/{name}/tweets.parquet")
+    part = spark.createDataFrame(rows, TABLES["tweets"]).coalesce(1)
+    part.write.parquet(f"{scratch_dir}/parts")
+    for name in ("folder", "file", "untracked"):
+        spark.createDataFrame([("the",)], TABLES["stopword_lines"]).write.parquet(f"{scratch_dir}/{name}/stopword_lines.parquet")
+        spark.createDataFrame([("good", 1)], TABLES["sentiment_words"]).write.parquet(f"{scratch_dir}/{name}/sentiment_words.parquet")
+    shutil.copy(glob.glob(f"{scratch_dir}/parts/*.parquet")[0], f"{scratch_dir}/file/tweets.parquet")
+    for name in ("folder", "file"):
+        report = R.stream_rollup_report(spark, f"{scratch_dir}/{name}").collect()
+        assert len(report) == 12 and {r.tweets for r in report} == {2}
+        assert {tuple(map(tuple, r.hashtags)) for r in report} == {(("#vote", 2),)}
+    assert R.stream_rollup_report(spark, f"{scratch_dir}/untracked").collect() == []

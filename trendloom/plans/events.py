@@ -9,7 +9,7 @@ from trendloom.operators.mentions import candidate_names
 from trendloom.plans.common import job_dir, tables
 from trendloom.plans.tweets import _score_text_sql
 from trendloom.streaming.events import event_sentiment, read_hours, start_hourly_mentions
-from trendloom.streaming.sources import read_tweet_stream, run
+from trendloom.streaming.sources import read_tweet_table_stream, run
 
 
 def live_event_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def live_event_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates, words = tables(spark, data_dir, "candidates", "sentiment_words")
     names, lexicon = candidate_names(candidates), Lexicon.from_table(words)
     root = job_dir(spark, "live_event_sentiment")
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    stream = read_tweet_table_stream(spark, data_dir)
     run(start_hourly_mentions(stream, root, f"{root}/_checkpoint", names, lexicon))
     return event_sentiment(read_hours(spark, root), names)
 

@@ -22,7 +22,7 @@ from trendloom.plans.common import SEARCH_TERMS, job_dir, tables
 from trendloom.streaming import archive as A
 from trendloom.streaming import closed as C
 from trendloom.streaming import trends as S
-from trendloom.streaming.sources import read_tweet_stream, run
+from trendloom.streaming.sources import read_tweet_table_stream, run
 
 
 def _tweet_stop_words(spark: SparkSession, data_dir: str):
@@ -186,7 +186,7 @@ def stream_panes(spark: SparkSession, data_dir: str, job: str, kinds: Sequence[s
     """Run the pane stream over the tweets and return the merged pane counts."""
     stop = _tweet_stop_words(spark, data_dir) if "keywords" in kinds else []
     root = job_dir(spark, job)
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    stream = read_tweet_table_stream(spark, data_dir)
     run(S.start_pane_stream(stream, root, f"{root}/_checkpoint", stop, SEARCH_TERMS, weight,
                             time_col, kinds))
     return S.read_panes(spark, root)
@@ -241,7 +241,7 @@ def final_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window counts of the four kinds, each window published once, an hour after its end."""
     stop = _tweet_stop_words(spark, data_dir)
     root = job_dir(spark, "final_window_counts")
-    tweets = W.tracked(read_tweet_stream(spark, data_dir, glob="tweets.parquet"), SEARCH_TERMS)
+    tweets = W.tracked(read_tweet_table_stream(spark, data_dir), SEARCH_TERMS)
     run(C.start_closed_windows(W.key_occurrences(tweets, stop), root, f"{root}/_checkpoint"))
     return C.read_closed_windows(spark, root)
 
@@ -317,7 +317,7 @@ def run_trends(spark: SparkSession, data_dir: str, job: str) -> str:
     lex = Lexicon.from_table(words)
     stop = _tweet_stop_words(spark, data_dir)
     root = job_dir(spark, job)
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    stream = read_tweet_table_stream(spark, data_dir)
     run(S.start_trends(stream, root, f"{root}/_checkpoint", stop, SEARCH_TERMS, lex))
     return root
 
@@ -342,7 +342,7 @@ SELECT kind, window_end, key, n FROM cnt
 def archive_tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw tweet stream partitioned by day; incomplete rows quarantined."""
     root = job_dir(spark, "archive_tweet_stream")
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    stream = read_tweet_table_stream(spark, data_dir)
     for query in A.start_archive(stream, root, f"{root}/_checkpoint"):
         run(query)
     return A.read_archive(spark, root)
@@ -357,7 +357,7 @@ FROM tweets WHERE tweet_id IS NOT NULL AND ts IS NOT NULL AND text IS NOT NULL
 def dedup_tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered tweets, keeping each tweet_id's first delivery."""
     root = job_dir(spark, "dedup_tweet_stream")
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    stream = read_tweet_table_stream(spark, data_dir)
     run(A.start_dedup(stream, root, f"{root}/_checkpoint"))
     return A.read_dedup(spark, root)
 
@@ -371,7 +371,7 @@ QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at) = 1
 def late_tweet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per arrival hour and how many came over 10 minutes late."""
     root = job_dir(spark, "late_tweet_monitor")
-    stream = read_tweet_stream(spark, data_dir, glob="tweets.parquet")
+    stream = read_tweet_table_stream(spark, data_dir)
     run(A.start_lateness(stream, root, f"{root}/_checkpoint"))
     return A.read_lateness(spark, root)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trendloom.schemas import TWEETS
+from trendloom.sources.tables import table_path
 
 
 def read_tweet_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -25,9 +26,16 @@ def read_tweet_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.format(fmt).load(folder)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+def read_tweet_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweets table of a data folder as a stream, be it one file or a folder of files."""
+    # Spark streams a single file only through a pattern; the braces make the name one.
+    folder, name = table_path(data_dir, "tweets").rsplit("/", 1)
+    return read_tweet_stream(spark, f"{folder}/{{{name}}}")
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> None:
     """Create an empty table at ``path`` so readers work before the first batch."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").format(fmt).save(path)
 
 
 def run(query, timeout_s: float | None = None):

@@ -226,6 +226,7 @@ def start_trends(tweets: DataFrame, root: str, checkpoint: str, stop: Sequence[s
     for name, schema in (("windows", WINDOW_SCHEMA), ("stats", STATS_SCHEMA),
                          ("top_texts", TOP_TEXTS_SCHEMA)):
         ensure_table(spark, f"{root}/{name}", schema)
+    ensure_table(spark, f"{root}/trends", StructType([StructField("value", StringType())]), "text")
     writer = TrendWriter(root, stop, terms, lexicon, window_panes, top)
     return (tweets.writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint)
