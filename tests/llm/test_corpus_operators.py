@@ -1,5 +1,7 @@
 """The corpus operators on small made-up tables, with odd rows, against plain Python."""
 
+import itertools
+import random
 import re
 import struct
 import zlib
@@ -9,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendloom.llm import decontamination, near_dedup, packing, substring_dedup, toxicity
+from trendloom.llm import decontamination, near_dedup, packing, secrets, substring_dedup, toxicity
 from trendloom.llm.decontamination import find_passages, remove_passages
 from trendloom.llm.line_dedup import drop_repeated_runs
 from trendloom.llm.quality_model import judge_language
@@ -178,3 +180,32 @@ def test_secret_patterns(spark, docs, empty):
     found = {r.doc_id: [(s.kind, text[s.start:s.end]) for s in r.spans] for r in scan_secrets(rows, learn_field(rows)).collect()}
     assert found == {1: [("assign", 'Password = "abc123'), ("access", "AKIA" + "Z9" * 8), ("hex", "0af3" * 6)], 2: [], 3: []}
     assert learn_field(empty) is None and scan_secrets(empty, None).count() == 0
+
+
+def test_secret_field_judges_words_without_digits(spark):
+    # Made-up credentials of letters only; the patterns miss the arrow.
+    rng = random.Random(4)
+    keys = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=20)) for _ in range(41)]
+    rows = [(i, f"{words(i, 20)} token = {key} {words(i + 99, 20)}") for i, key in enumerate(keys[:40])]
+    field = learn_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = f"{words(700, 30)} token => {keys[40]} {words(701, 30)}"
+    (found,) = scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), field).collect()
+    assert any(s.kind == "field" and keys[40] in text[s.start:s.end] for s in found.spans)
+    assert sum(s.end - s.start for s in found.spans) < 40
+
+
+def test_secret_field_finds_the_best_tags_of_all_words():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        move = rng.normal(0, 1, (3, 3))
+        move[2, 1] = -20
+        vocabulary = ["word", "token", "=", "x9Y8z7", "0af3", "a:", "bcdfgh"]
+        names = {n: i for i, n in enumerate(sorted({f for w in vocabulary for f in secrets.word_features(secrets.word_kind(w))}))}
+        field = secrets.Field(names, rng.normal(0, 2, (len(names), 3)), move)
+        text = list(rng.choice(vocabulary, 7))
+        scores = np.array([field.score(secrets.word_features(secrets.word_kind(w))) for w in text])
+
+        def value(tags):
+            return scores[range(7), tags].sum() + sum(move[a, b] for a, b in zip((2, *tags), tags))
+
+        assert value(tuple(field.tag(text, "prose"))) == pytest.approx(max(map(value, itertools.product(range(3), repeat=7))))
