@@ -30,3 +30,22 @@ def test_the_choice_of_a_year_counts_distinct_posts(spark):
             ("ann", 2011, "B", 3), ("ann", 2011, "A", 2)]
     mentions = spark.createDataFrame(rows, "author string, year int, candidate string, post_id long")
     assert sorted(tuple(r) for r in yearly_choices(mentions).collect()) == [("ann", 2010, "A"), ("ann", 2011, "B")]
+
+
+def test_texts_are_not_shuffled_to_meet_few_names(spark, monkeypatch):
+    from trendloom.operators import mentions
+    texts = spark.createDataFrame([(1, "see r2 and a-b, not ab"), (2, None)], "post_id long, body string")
+    names = spark.createDataFrame([("r2",), ("a-b",), ("a",), ("ab",), (None,)], "name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    found = {}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for most in (100, 2):
+            monkeypatch.setattr(mentions, "NAMES_HELD", most)
+            tagged = mentions.tag_listed_names(texts, names, whole_words=True)
+            plan = tagged._jdf.queryExecution().executedPlan().toString()
+            found[most] = "BroadcastHashJoin" in plan, sorted((r.post_id, r.name) for r in tagged.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    want = [(1, "a"), (1, "a-b"), (1, "ab"), (1, "r2")]
+    assert found == {100: (True, want), 2: (False, want)}

@@ -60,40 +60,36 @@ def tag_mentions(df: DataFrame, names: Sequence[str], text_col: str = "body",
             .where(F.col(out_col).isNotNull()))
 
 
+#: Names that every task can hold, so that texts need not be shuffled to meet them.
+NAMES_HELD = 200_000
+
+
 def tag_listed_names(df: DataFrame, names: DataFrame, text_col: str = "body", out_col: str = "name",
                      ignore_case: bool = False, whole_words: bool = False) -> DataFrame:
     """``tag_mentions`` for a table of names of any size (its first column).
 
     Every stretch of a text that starts with a name's first character and is as long as some
     name is looked up in the table by one join, so the work per text does not grow with the
-    number of names. With ``whole_words``, no letter, digit or underscore may touch the name.
+    number of names. Up to ``NAMES_HELD`` names are sent to all tasks; with more, the stretches
+    are shuffled. With ``whole_words``, no letter, digit or underscore may touch the name.
     Rows without text and empty or missing names match nothing. Select only the columns
     needed: each row is copied for every stretch that is looked up.
     """
     names = names.select(F.col(names.columns[0]).alias(out_col)).where(F.length(out_col) > 0).distinct()
     names = names.withColumn("_stretch", F.lower(out_col) if ignore_case else F.col(out_col))
     # At most one entry per character of the script, and one per length of a name.
-    firsts, lengths = names.agg(F.collect_set(F.substring("_stretch", 1, 1)),
-                                F.collect_set(F.length("_stretch"))).first()
+    firsts, lengths, number = names.agg(F.collect_set(F.substring("_stretch", 1, 1)),
+                                        F.collect_set(F.length("_stretch")), F.count("*")).first()
+    if number <= NAMES_HELD:
+        names = F.broadcast(names)
     text = F.lower(text_col) if ignore_case else F.col(text_col)
-    chars, sizes = F.col("_chars"), F.array(*map(F.lit, sorted(lengths))).cast("array<int>")
-
-    def apart(position: Column) -> Column:
-        """No word character at the position, counted from 0, or outside the text."""
-        return ~F.coalesce(F.get(chars, position).rlike("[A-Za-z0-9_]"), F.lit(False))
-
-    def starts(char: Column, position: Column) -> Column:
-        found = char.isin(firsts)
-        return F.when(found & apart(position - 1) if whole_words else found, position)
-
-    def stretches(position: Column) -> Column:
-        fitting = F.filter(sizes, lambda size: apart(position + size)) if whole_words else sizes
-        return F.transform(fitting, lambda size: F.array_join(F.slice(chars, position + 1, size), ""))
-
-    positions = F.array_compact(F.transform(chars, starts))
-    return (df.withColumn("_chars", F.split(text, "")).withColumn("_positions", positions)
-            .withColumn("_stretch", F.explode(F.array_distinct(F.flatten(F.transform("_positions", stretches)))))
-            .drop("_chars", "_positions").join(names, "_stretch").drop("_stretch"))
+    first = "[" + "".join(f"\\x{{{ord(char):X}}}" for char in firsts) + "]"
+    before, after = ("(?<![A-Za-z0-9_])", "(?![A-Za-z0-9_])") if whole_words else ("", "")
+    # Only looking ahead, a match takes up no text, so stretches may overlap.
+    stretches = [F.regexp_extract_all(text, F.lit(f"(?s){before}(?=({first}.{{{size - 1}}}){after})"), F.lit(1))
+                 for size in sorted(lengths)]
+    found = F.array_distinct(F.concat(*stretches)) if stretches else F.array().cast("array<string>")
+    return df.withColumn("_stretch", F.explode(found)).join(names, "_stretch").drop("_stretch")
 
 
 def with_post_time(df: DataFrame, raw: str = "created_utc") -> DataFrame:
