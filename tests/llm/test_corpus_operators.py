@@ -71,6 +71,15 @@ def test_components_join_chains(spark):
     assert sorted(map(tuple, near_dedup.components(links).collect())) == [(n, 1) for n in range(1, 6)]
 
 
+def test_components_need_tasks_only_for_many_links(spark, monkeypatch):
+    links = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(n, n + 2) for n in range(50, 70)], "a long, b long").repartition(8)
+    expected = [(n, 0) for n in range(41)] + [(n, 50 + n % 2) for n in range(50, 72)]
+    found = near_dedup.components(links)
+    assert sorted(map(tuple, found.collect())) == expected and found.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(near_dedup, "TASK_LINKS", 10)
+    assert sorted(map(tuple, near_dedup.components(links).collect())) == expected
+
+
 def test_near_dedup_finds_copies_from_four_fifths_on(spark):
     # One changed word of 50 changes 5 of 46 shingles: 41 of 51 are shared, 0.804.
     base = words(20, 50).split()
