@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendloom.llm import decontamination, near_dedup, packing, secrets, substring_dedup, toxicity
+from trendloom.llm import decontamination, near_dedup, packing, quality_model, secrets, substring_dedup, toxicity
 from trendloom.llm.decontamination import find_passages, remove_passages
 from trendloom.llm.line_dedup import drop_repeated_runs
 from trendloom.llm.quality_model import judge_language
@@ -182,6 +182,51 @@ def test_quality_rules_and_model_run_on_odd_rows(docs, empty):
     assert judge_language(empty, trusted).count() == 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    # Each word begins and ends alike, so that only whole words tell an order.
+    vocabulary = [f"a{w}a" for w in words(20, 60).split()]
+    phrases, rng = [vocabulary[i:i + 5] for i in range(0, 60, 5)], random.Random(3)
+    rows = [(i, " ".join(w for p in rng.choices(phrases, k=30) for w in p), "en") for i in range(40)]
+    mixed = [(100 + i, " ".join(rng.sample(t.split(), 150)), "en") for i, t, _ in rows[:10]]
+    judged = {r.doc_id: r for r in judge_language(spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string"),
+                                                  spark.createDataFrame([(i,) for i in range(40)], "doc_id long")).collect()}
+    assert all(judged[100 + i].perplexity > 5 * judged[i].perplexity and not judged[100 + i].kept for i in range(10))
+
+
+def test_language_model_equals_its_definition(spark):
+    texts = ["a b c a b d", "a b c c", "b a b b a", "d a b"]
+
+    def triples(text):
+        marked = ["<", "<", *text.split(), ">"]
+        return list(zip(marked, marked[1:], marked[2:]))
+
+    levels = {3: Counter(t for text in texts for t in triples(text))}
+    for k in (2, 1):
+        levels[k] = Counter(run[1:] for run in levels[k + 1])
+
+    def cut(k, n):
+        seen = [max(1, sum(m == i for m in levels[k].values())) for i in range(1, 5)]
+        i = min(n, 3)
+        return min(max(i - (i + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[i] / seen[i - 1], 0.1), 0.9 * i)
+
+    def chance(run):
+        if not run:
+            return 1 / (len(levels[1]) + 1)
+        followed = [n for r, n in levels[len(run)].items() if r[:-1] == run[:-1]]
+        if not followed:
+            return chance(run[1:])
+        n = levels[len(run)][run]
+        own = n - cut(len(run), n) if n else 0
+        return (own + sum(cut(len(run), m) for m in followed) * chance(run[1:])) / sum(followed)
+
+    model = quality_model.train(spark.createDataFrame([(0, t) for t in texts], "half int, text string"))
+    rows = [(0, i, t) for i, t in enumerate(["a b d", "c", "b a new b", "d d a b c", "d d a b c"])]
+    rows[-1] = rows[-2]  # a repeated row
+    found = quality_model.perplexities(spark.createDataFrame(rows, "half int, text_hash long, text string"), *model).collect()
+    expected = {i: np.exp(-np.mean([np.log(chance(t)) for t in triples(text)])) for _, i, text in rows}
+    assert {r.text_hash: r.perplexity for r in found} == pytest.approx(expected) and len(found) == 4
+
+
 def test_secret_patterns(spark, docs, empty):
     # Made-up credentials.
     text = 'é Password = "abc123" secret=token:abcdefg AKIA' + "Z9" * 8 + " " + "0af3" * 6
