@@ -2,7 +2,7 @@
 
 import math
 
-from trendloom.plans.audience import recommend_communities, yearly_choices
+from trendloom.plans.audience import recommend_communities, similar_communities, yearly_choices
 from trendloom.schemas import POSTS
 
 
@@ -49,3 +49,11 @@ def test_texts_are_not_shuffled_to_meet_few_names(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     want = [(1, "a"), (1, "a-b"), (1, "ab"), (1, "r2")]
     assert found == {100: (True, want), 2: (False, want)}
+
+
+def test_similarities_are_whole_parts_of_one(spark):
+    profiles = spark.createDataFrame([("p", ["a", "b"], 2), ("q", ["a"], 1), ("r", ["b", "c"], 1)],
+                                     "profile string, communities array<string>, users long")
+    found = {(r.community, r.other): r.similarity for r in similar_communities(profiles).collect()}
+    parts = {("a", "b"): 2 / 3, ("b", "c"): 1 / 3**0.5}
+    assert found == {pair: round(x * 10**14) for (a, b), x in parts.items() for pair in ((a, b), (b, a))}

@@ -66,12 +66,16 @@ WHERE year BETWEEN 2008 AND 2015 GROUP BY ALL
 
 # -- communities for each user ---------------------------------------------
 
+#: Similarities are summed as whole numbers of such parts of one: quick, and in any order the same. Sums have room up to 92,000.
+SIMILARITY_PARTS = 10**14
+
+
 def similar_communities(profiles: DataFrame) -> DataFrame:
-    """(community, other, similarity): shared users over the root of the product of both user numbers.
+    """(community, other, similarity): shared users over the root of the product of both user numbers, in parts.
 
     ``profiles`` has one row per distinct set of ``communities``, with its number of ``users``.
     Each pair of a set is counted once for all users who share it, and summed before the
-    shuffle. Similarities are decimals, so that sums of them don't depend on their order.
+    shuffle.
     """
     sizes = (profiles.select("users", F.explode("communities").alias("community"))
              .groupBy("community").agg(F.sum("users").alias("size")))
@@ -82,8 +86,8 @@ def similar_communities(profiles: DataFrame) -> DataFrame:
                 .groupBy("community", "other").agg(F.sum("users").alias("shared")))
     pairs = (together.join(sizes, "community")
              .join(sizes.select(F.col("community").alias("other"), F.col("size").alias("other_size")), "other")
-             .withColumn("similarity", (F.col("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size")))
-                         .cast("decimal(28,18)")))
+             .withColumn("similarity", F.round(SIMILARITY_PARTS * (
+                 F.col("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size")))).cast("long")))
     both = F.array(F.struct(F.col("community"), F.col("other")),
                    F.struct(F.col("other").alias("community"), F.col("community").alias("other")))
     return pairs.select(F.inline(both), "similarity")
@@ -99,7 +103,7 @@ def recommend_communities(posts: DataFrame, k: int = 5) -> DataFrame:
     users = checkpointed(
         posts.where(is_user() & F.col("subreddit").isNotNull())
         .groupBy("author").agg(F.sort_array(F.collect_set("subreddit")).alias("communities"))
-        .withColumn("profile", F.sha2(F.to_json("communities"), 256)))
+        .withColumn("profile", F.unhex(F.md5(F.to_json("communities")))))
     # A stated number of partitions: the sets are few bytes, but each becomes many pairs.
     tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     profiles = checkpointed(users.groupBy("profile").agg(
@@ -108,9 +112,9 @@ def recommend_communities(posts: DataFrame, k: int = 5) -> DataFrame:
     offered = joined.join(similar_communities(profiles), "community").select(
         "profile", F.col("other").alias("subreddit"), "similarity", F.lit(False).alias("known"))
     known = joined.select("profile", F.col("community").alias("subreddit"),
-                          F.lit(0).cast("decimal(28,18)").alias("similarity"), F.lit(True).alias("known"))
+                          F.lit(0).cast("long").alias("similarity"), F.lit(True).alias("known"))
     scores = (offered.unionByName(known).groupBy("profile", "subreddit")
-              .agg(F.round(F.sum("similarity").cast("double"), 9).alias("score"), F.max("known").alias("known"))
+              .agg(F.round(F.sum("similarity") / SIMILARITY_PARTS, 9).alias("score"), F.max("known").alias("known"))
               .where(~F.col("known") & (F.col("score") > 0)))
     best = top_k_per_group(scores, ["profile"], [F.desc("score"), F.col("subreddit")], k)
     return users.select("author", "profile").join(best, "profile").select("author", "rank", "subreddit", "score")
