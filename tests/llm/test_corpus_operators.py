@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from trendloom.llm.quality_model import judge_language
 from trendloom.llm.quality_rules import judge_quality
 from trendloom.llm.secrets import learn_field, scan_secrets
 from trendloom.llm.url_filter import filter_urls
+from trendloom.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, score double, anchor string"
 
@@ -227,6 +229,25 @@ def test_language_model_equals_its_definition(spark):
     assert {r.text_hash: r.perplexity for r in found} == pytest.approx(expected) and len(found) == 4
 
 
+def test_language_model_scores_texts_alike_alone_and_together(spark):
+    texts = spark.createDataFrame([(i, words(i, 12)) for i in range(6)], "text_hash long, text string").coalesce(1)
+    model = quality_model.train(texts)
+    together = {r.text_hash: r.perplexity for r in quality_model.perplexities(texts, *model).collect()}
+    alone = {r.text_hash: r.perplexity for r in quality_model.perplexities(texts.repartition(6), *model).collect()}
+    assert len(together) == 6 and together == pytest.approx(alone)
+
+
+def test_language_model_leaves_less_than_the_texts_on_disk(spark):
+    def used():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    rows = [(i, words(i, 500), "en") for i in range(20)]
+    before = used()
+    judged = judge_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                            spark.createDataFrame([(i,) for i in range(20)], "doc_id long"))
+    assert judged.count() == 20 and used() - before < sum(len(t) for _, t, _ in rows)
+
+
 def test_secret_patterns(spark, docs, empty):
     # Made-up credentials.
     text = 'é Password = "abc123" secret=token:abcdefg AKIA' + "Z9" * 8 + " " + "0af3" * 6
